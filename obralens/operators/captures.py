@@ -87,3 +87,22 @@ def fetch_health(captures: DataFrame) -> DataFrame:
         F.count_if(F.col("http_status") == 0).alias("n_timeouts"),
         F.count_if(is_document()).alias("n_documents"),
     )
+
+
+# Month named by a document URL: a consultation query 'mes=<m>&ano=<y>', a
+# 'cub_<uf>_<y>_<m>.pdf' or 'incc_<y>_<m>.pdf' file, or a 'CUB_<y><m>.pdf' file.
+_QUERY_MONTH = r"[?&]mes=(\d{1,2})&ano=(\d{4})"
+_FILE_MONTH = r"(?i)(?:cub_[a-z]{2}|incc)_(\d{4})_(\d{2})\.pdf"
+_STEM_MONTH = r"(?i)CUB_(\d{4})(\d{2})\.pdf"
+
+
+def document_period() -> F.Column:
+    """The month a capture is about: its requested period, else the month its URL names."""
+    url = F.col("url")
+
+    def from_pattern(pattern: str, y: int, m: int) -> F.Column:
+        return safe_period(F.regexp_extract(url, pattern, y).try_cast("int"),
+                           F.regexp_extract(url, pattern, m).try_cast("int"))
+
+    return F.coalesce(F.col("period"), from_pattern(_QUERY_MONTH, 2, 1), from_pattern(_FILE_MONTH, 1, 2),
+                      from_pattern(_STEM_MONTH, 1, 2))
