@@ -25,6 +25,7 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,6 +41,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "obral
     return spark
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let local Python workers import this package.
+
+    Python workers started by a local session inherit the environment of the
+    process that launched Spark, not the driver's ``sys.path``; adding the
+    package's folder to the context's worker environment fixes that.  On a
+    cluster the package is shipped with ``--py-files`` or installed on the
+    executors, and this is a no-op.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if home not in paths:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([home, *paths])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obralens.session import make_importable
+
 NODE_SCHEMA = (
     "capture_id bigint, node_id int, end_id int, parent_id int, depth int, tag string, "
     "attrs map<string,string>, own_text string, text string, visible boolean"
@@ -131,6 +133,7 @@ def _pages_to_nodes(batches):
 
 def html_to_nodes(captures: DataFrame) -> DataFrame:
     """One row per element of every captured page that has markup."""
+    make_importable(captures.sparkSession)
     pages = captures.filter(F.col("html").isNotNull()).select("capture_id", "html")
     return pages.mapInArrow(_pages_to_nodes, NODE_SCHEMA)
 
