@@ -38,21 +38,27 @@ def with_entry_fields(rows: DataFrame) -> DataFrame:
         rows.withColumn("code", clean_code("source_id"))
         .withColumn("value", value)
         .withColumn("unit", F.coalesce(F.col("unit"), F.lit(DEFAULT_UNIT)))
+        .withColumn("code_ok", F.coalesce(F.col("code").rlike("^[A-Z]{2}$"), F.lit(False)))
+        .withColumn("month_ok", F.coalesce(F.col("ref_month").between(1, 12), F.lit(False)))
+        .withColumn("year_ok", F.coalesce(F.col("ref_year") >= 2000, F.lit(False)))
         .withColumn("series_ok", F.col("series").isNotNull() & (F.length("series") > 0))
-        .withColumn("amount_ok", F.col("value").isNotNull() & (F.col("value") > 0))
+        .withColumn("amount_ok", F.coalesce(F.col("value") > 0, F.lit(False)))
+        .withColumn("row_ok", F.col("code_ok") & F.col("month_ok") & F.col("year_ok")
+                    & F.col("series_ok") & F.col("amount_ok"))
     )
 
 
-def _record_code(code, entry_ord):
-    # A record's code is taken from its first entry that carries one.
-    return F.min_by(code, F.when(code.isNotNull(), entry_ord))
+def _first_entry(c):
+    # Record-level fields are read from the record's first entry.
+    return F.min_by(c, "entry_ord")
 
 
-def _reasons(code, month, year, entries_ok, amounts_ok):
+def _reasons(code_ok, month_ok, year_ok, entries_ok, amounts_ok):
+    """Names of the failed constraints; each is checked on every entry of the record."""
     return F.array_compact(F.array(
-        F.when(code.isNull() | ~code.rlike("^[A-Z]{2}$"), F.lit("code")),
-        F.when(month.isNull() | ~month.between(1, 12), F.lit("month")),
-        F.when(year.isNull() | (year < 2000), F.lit("year")),
+        F.when(~code_ok, F.lit("code")),
+        F.when(~month_ok, F.lit("month")),
+        F.when(~year_ok, F.lit("year")),
         F.when(~entries_ok, F.lit("entries")),
         F.when(~amounts_ok, F.lit("amount")),
     ))
@@ -63,9 +69,9 @@ def build_extractions(scraped: DataFrame) -> DataFrame:
     rows = with_entry_fields(distinct_arrivals(scraped))
     entry = F.struct("entry_ord", "series", "value", "unit")
     return rows.groupBy("record_id").agg(
-        _record_code(F.col("code"), F.col("entry_ord")).alias("source_id"),
-        F.min_by("ref_month", "entry_ord").alias("ref_month"),
-        F.min_by("ref_year", "entry_ord").alias("ref_year"),
+        _first_entry("code").alias("source_id"),
+        _first_entry("ref_month").alias("ref_month"),
+        _first_entry("ref_year").alias("ref_year"),
         F.max("extracted_at").alias("extracted_at"),
         F.min("batch_seq").alias("batch_seq"),
         F.array_sort(F.collect_list(entry)).alias("_entries"),
@@ -83,16 +89,19 @@ def record_checks(scraped: DataFrame) -> DataFrame:
     raw = F.struct("row_seq", "entry_ord", "source_id", "ref_month", "ref_year", "series",
                    "amount_text", "unit", "extracted_at", "strategy")
     agg = rows.groupBy("record_id").agg(
-        _record_code(F.col("code"), F.col("entry_ord")).alias("code"),
-        F.min_by("ref_month", "entry_ord").alias("ref_month"),
-        F.min_by("ref_year", "entry_ord").alias("ref_year"),
+        _first_entry("code").alias("code"),
+        _first_entry("ref_month").alias("ref_month"),
+        _first_entry("ref_year").alias("ref_year"),
         F.min("batch_seq").alias("batch_seq"),
         F.count("*").alias("n_entries"),
+        F.bool_and("code_ok").alias("code_ok"),
+        F.bool_and("month_ok").alias("month_ok"),
+        F.bool_and("year_ok").alias("year_ok"),
         F.bool_and("series_ok").alias("entries_ok"),
         F.bool_and("amount_ok").alias("amounts_ok"),
         F.to_json(F.array_sort(F.collect_list(raw))).alias("raw"),
     )
-    reasons = _reasons(F.col("code"), F.col("ref_month"), F.col("ref_year"),
+    reasons = _reasons(F.col("code_ok"), F.col("month_ok"), F.col("year_ok"),
                        (F.col("n_entries") > 0) & F.col("entries_ok"), F.col("amounts_ok"))
     return agg.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
@@ -115,19 +124,11 @@ def flatten_values(scraped: DataFrame) -> DataFrame:
     """One row per entry of every valid record, carrying the record's fields."""
     rows = with_entry_fields(distinct_arrivals(scraped))
     rec = Window.partitionBy("record_id")
-    code = F.min_by("code", F.when(F.col("code").isNotNull(), F.col("entry_ord"))).over(rec)
-    month = F.min_by("ref_month", "entry_ord").over(rec)
-    year = F.min_by("ref_year", "entry_ord").over(rec)
-    reasons = _reasons(code, month, year, F.bool_and("series_ok").over(rec),
-                       F.bool_and("amount_ok").over(rec))
     return (
-        rows.withColumn("source_id", code)
-        .withColumn("ref_month", month)
-        .withColumn("ref_year", year)
-        .withColumn("_n_bad", F.size(reasons))
-        .filter(F.col("_n_bad") == 0)
+        rows.withColumn("_record_ok", F.bool_and("row_ok").over(rec))
+        .filter(F.col("_record_ok"))
         .select(
-            "row_seq", "record_id", "entry_ord", "source_id", "ref_month", "ref_year",
+            "row_seq", "record_id", "entry_ord", F.col("code").alias("source_id"), "ref_month", "ref_year",
             safe_period("ref_year", "ref_month").alias("period"), "series", "value", "unit",
             "extracted_at", "batch_seq",
         )
@@ -139,9 +140,9 @@ def first_value_record(scraped: DataFrame) -> DataFrame:
     rows = with_entry_fields(distinct_arrivals(scraped))
     first = F.min_by(F.struct("series", "value", "unit"), "entry_ord")
     return rows.groupBy("record_id").agg(
-        _record_code(F.col("code"), F.col("entry_ord")).alias("source_id"),
-        F.min_by("ref_month", "entry_ord").alias("ref_month"),
-        F.min_by("ref_year", "entry_ord").alias("ref_year"),
+        _first_entry("code").alias("source_id"),
+        _first_entry("ref_month").alias("ref_month"),
+        _first_entry("ref_year").alias("ref_year"),
         first.alias("_first"),
         F.count_distinct("entry_ord").cast("int").alias("n_entries"),
     ).select(

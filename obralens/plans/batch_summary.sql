@@ -5,10 +5,10 @@ WITH e AS (
 ), v AS (
   SELECT *, upper(regexp_replace(source_id, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g')) AS code, CASE WHEN regexp_full_match(replace(replace(regexp_replace(replace(amount_text, 'R$', ''), '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g'), '.', ''), ',', '.'), '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(replace(replace(regexp_replace(replace(amount_text, 'R$', ''), '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g'), '.', ''), ',', '.') AS DECIMAL(18,4)) END AS value FROM e
 ), rec AS (
-  SELECT record_id, any_value(code) AS code, any_value(ref_month) AS ref_month, any_value(ref_year) AS ref_year,
-    (CASE WHEN coalesce(regexp_full_match(any_value(code), '[A-Z]{2}'), false) THEN 0 ELSE 1 END)
-    + (CASE WHEN any_value(ref_month) BETWEEN 1 AND 12 THEN 0 ELSE 1 END)
-    + (CASE WHEN any_value(ref_year) >= 2000 THEN 0 ELSE 1 END)
+  SELECT record_id, arg_min({'c': code}, entry_ord).c AS code,
+    (CASE WHEN bool_and(coalesce(regexp_full_match(code, '[A-Z]{2}'), false)) THEN 0 ELSE 1 END)
+    + (CASE WHEN bool_and(coalesce(ref_month BETWEEN 1 AND 12, false)) THEN 0 ELSE 1 END)
+    + (CASE WHEN bool_and(coalesce(ref_year >= 2000, false)) THEN 0 ELSE 1 END)
     + (CASE WHEN count(*) > 0 AND bool_and(series IS NOT NULL AND series <> '') THEN 0 ELSE 1 END)
     + (CASE WHEN bool_and(coalesce(value > 0, false)) THEN 0 ELSE 1 END) AS n_reasons
   FROM v GROUP BY record_id
