@@ -29,7 +29,7 @@ from obralens.operators import layout, lines, merge, pages as text_pages, reques
 from obralens.operators.captures import document_period, fetch_failed, is_document
 from obralens.operators.profiles import uses
 from obralens.plans.pages import page_nodes
-from obralens.session import new_output_dir
+from obralens.session import materialize, new_output_dir
 from obralens.sources.compiled import compiled_rows
 from obralens.sources.tables import Tables
 
@@ -45,10 +45,15 @@ UNKNOWN_SOURCE_MESSAGE = "Scraper not found"
 # --------------------------------------------------------------------------- captures and rules
 
 def _captures(t: Tables) -> DataFrame:
+    """Captures (without their markup) joined to their publisher's rules, written once per job.
+
+    Many branches of a run read this table; the written copy keeps their
+    plans small.
+    """
     pubs = F.broadcast(t.publishers)
     caps = t.captures.select("capture_id", "run_id", "source_id", "period", "url", "fetched_at", "http_status",
                              "content_type", "fetch_error", F.col("html").isNotNull().alias("has_html"))
-    return caps.join(pubs, "source_id").withColumn("doc_period", document_period())
+    return materialize(caps.join(pubs, "source_id").withColumn("doc_period", document_period()))
 
 
 def _page_strategy() -> F.Column:
@@ -64,6 +69,20 @@ def value_bearing(caps: DataFrame) -> DataFrame:
     return caps.filter(keep)
 
 
+def _nodes_of(spark: SparkSession, t: Tables, ids: DataFrame) -> DataFrame:
+    """Element table of the pages named in ``ids`` (capture_id).
+
+    Every page with markup is parsed once per job and written to the
+    checkpoint folder; later steps of the same job take their pages from
+    that copy instead of parsing again.
+    """
+    nodes = getattr(t, "_parsed_nodes", None)
+    if nodes is None:
+        nodes = page_nodes(spark, t.captures)
+        t._parsed_nodes = nodes
+    return nodes.join(ids.select("capture_id").distinct(), "capture_id", "left_semi")
+
+
 # --------------------------------------------------------------------------- value extraction
 
 def _layout_values(t: Tables, rules: DataFrame) -> DataFrame:
@@ -102,7 +121,7 @@ def _text_values(t: Tables, rules: DataFrame) -> DataFrame:
 def _page_values(spark: SparkSession, t: Tables, caps: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Card and table values of page captures; ``checks`` (capture_id, period) sets table months."""
     page_caps = caps.filter(_page_strategy() & F.col("has_html"))
-    nodes = page_nodes(spark, t.captures.join(page_caps.select("capture_id"), "capture_id", "left_semi"))
+    nodes = _nodes_of(spark, t, page_caps)
     cards = page_caps.filter(uses("card_value"))
     labels = cards.select("capture_id", F.posexplode("labels").alias("label_ord", "label"))
     classes = cards.select("capture_id", F.explode("container_classes").alias("fragment"))
@@ -131,7 +150,7 @@ def extracted_values(spark: SparkSession, t: Tables) -> DataFrame:
     caps = value_bearing(_captures(t))
     candidates = (_layout_values(t, caps).unionByName(_text_values(t, caps))
                   .unionByName(_page_values(spark, t, caps)))
-    best = _best_value(caps, candidates)
+    best = materialize(_best_value(caps, candidates))
     out = caps.join(best, "capture_id", "left")
     reason = (F.when(F.col("value").isNotNull(), F.lit(None))
               .when(fetch_failed(), F.lit("fetch_error"))
@@ -156,7 +175,7 @@ def _evidence(spark: SparkSession, t: Tables, caps: DataFrame, checks: DataFrame
     c = checks.join(caps.select("capture_id", "availability_rule", "marker_template", "base_url", "has_html",
                                 "doc_period", "http_status", "content_type", "fetch_error"), "capture_id")
     pages = c.filter(F.col("has_html") & F.col("availability_rule").isin("visible_marker", "row_marker", "link_found"))
-    nodes = page_nodes(spark, t.captures.join(pages.select("capture_id"), "capture_id", "left_semi"))
+    nodes = _nodes_of(spark, t, pages)
     marker = structure.match_marker(nodes, pages.filter(F.col("availability_rule") != "link_found")) \
         .select("capture_id", "period", "published")
     link = structure.period_link(nodes, pages.filter(F.col("availability_rule") == "link_found")
@@ -185,7 +204,7 @@ def audited_targets(spark: SparkSession, t: Tables) -> DataFrame:
     caps = _captures(t)
     targets = run_targets(t)
     tcaps = caps.join(targets.select("run_id", "source_id", "period"), ["run_id", "source_id", "period"], "left_semi")
-    ev = _evidence(spark, t, caps, tcaps.select("capture_id", "period"))
+    ev = materialize(_evidence(spark, t, caps, tcaps.select("capture_id", "period")))
     ev = ev.join(tcaps.select("capture_id", "run_id", "source_id"), "capture_id")
     ev_agg = ev.groupBy("run_id", "source_id", "period").agg(
         F.bool_or("published").alias("published"), F.bool_and("errored").alias("all_errored"),
@@ -207,12 +226,12 @@ def audited_targets(spark: SparkSession, t: Tables) -> DataFrame:
     verified = F.when(F.col("availability_rule") == "visible_marker",
                       F.coalesce(F.col("marker_template").contains("{M}") & F.col("marker_template").contains("{Y}"),
                                  F.lit(False))).otherwise(F.lit(True))
-    return out.select(
+    return materialize(out.select(
         "run_id", "source_id", "source_ord", "period", status.alias("status"), reason.alias("reason"),
         F.when(valid_value, F.col("_v.value")).alias("value"), F.col("series"), F.col("unit"),
         F.col("_v.strategy").alias("strategy"), F.col("_v.fetched_at").alias("extracted_at"),
         verified.alias("period_verified"), F.when(status == SUCCESS, 1).otherwise(0).cast("long").alias("n_rows"),
-    )
+    ))
 
 
 def audit_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +279,7 @@ def latest_periods(spark: SparkSession, t: Tables) -> DataFrame:
         "capture_id", "as_of",
         F.explode(F.sequence(F.lit(0), F.lit(LOOKBACK_MONTHS))).alias("_k")).select(
         "capture_id", F.add_months(F.trunc("as_of", "MM"), -F.col("_k")).alias("period"))
-    ev = _evidence(spark, t, caps, candidates).filter("published").join(
+    ev = materialize(_evidence(spark, t, caps, candidates)).filter("published").join(
         caps.select("capture_id", "run_id", "source_id"), "capture_id")
     windowed = ev.groupBy("run_id", "source_id").agg(F.max("period").alias("latest_period"))
     mention_caps = caps.filter((F.col("latest_rule") == "mentions") & F.col("has_html"))
@@ -269,8 +288,8 @@ def latest_periods(spark: SparkSession, t: Tables) -> DataFrame:
         mention_caps.select("capture_id", "run_id", "source_id"), "capture_id").groupBy("run_id", "source_id").agg(
         F.max("period").alias("latest_period"))
     found = windowed.unionByName(mentioned)
-    return targets.join(found, ["run_id", "source_id"], "left").select(
-        "run_id", "source_id", "source_ord", "as_of", "latest_period")
+    return materialize(targets.join(found, ["run_id", "source_id"], "left").select(
+        "run_id", "source_id", "source_ord", "as_of", "latest_period"))
 
 
 def latest_available(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,13 +302,14 @@ def latest_available(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_results(spark: SparkSession, t: Tables) -> DataFrame:
     """Per latest-mode run and requested code: status, month, series, value or message."""
     found = latest_periods(spark, t)
-    caps = value_bearing(_captures(t)).join(found.select("run_id", "source_id", "latest_period"), ["run_id", "source_id"])
-    doc_vals = _best_value(caps, _layout_values(t, caps).unionByName(_text_values(t, caps)))
+    caps = materialize(value_bearing(_captures(t)).join(found.select("run_id", "source_id", "latest_period"),
+                                                        ["run_id", "source_id"]))
+    doc_vals = materialize(_best_value(caps, _layout_values(t, caps).unionByName(_text_values(t, caps))))
     doc_vals = doc_vals.join(caps.select("capture_id", "run_id", "source_id", "doc_period", "latest_period",
                                          "fetched_at"), "capture_id").filter(F.col("doc_period") == F.col("latest_period"))
     table_checks = caps.filter(uses("table_cell_value")).select("capture_id", F.col("latest_period").alias("period")) \
         .filter(F.col("period").isNotNull())
-    page_vals = _best_value(caps, _page_values(spark, t, caps, table_checks)).join(
+    page_vals = materialize(_best_value(caps, _page_values(spark, t, caps, table_checks))).join(
         caps.select("capture_id", "run_id", "source_id", "fetched_at"), "capture_id")
     vals = doc_vals.select("run_id", "source_id", "value", "strategy", "fetched_at").unionByName(
         page_vals.select("run_id", "source_id", "value", "strategy", "fetched_at"))

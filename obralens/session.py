@@ -86,3 +86,14 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a job reuses an intermediate result many times: the written
+    copy cuts the lineage, so later plans stay small and a lost executor
+    recomputes nothing before it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
