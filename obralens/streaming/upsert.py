@@ -26,6 +26,9 @@ from pyspark.sql import types as T
 from obralens.operators import merge, records
 from obralens.sources.tables import SCHEMAS
 
+# Above this many touched periods in one epoch, periods are matched by a join instead of a list.
+MAX_LISTED_PERIODS = 2000
+
 ARRIVAL_COLUMNS = ["source_id", "ref_month", "ref_year", "series", "value", "unit", "extracted_at",
                    "batch_seq", "row_seq", "record_id", "entry_ord", "period"]
 
@@ -80,10 +83,16 @@ def _fold_batch(paths: UpsertPaths):
 
             touched = spark.read.schema(_ARRIVALS_SCHEMA).parquet(f"{paths.arrivals}/epoch={epoch_id}") \
                 .select("period").distinct()
-            if touched.isEmpty():
+            # Valid periods are calendar months from 2000 on, so the touched list is small
+            # whatever the data volume; a literal list lets the scan prune period folders.
+            periods = [r.period for r in touched.limit(MAX_LISTED_PERIODS + 1).collect()]
+            if not periods:
                 return
             log = spark.read.schema(_ARRIVALS_SCHEMA).option("basePath", paths.arrivals).parquet(paths.arrivals)
-            history = log.join(touched, "period", "left_semi")
+            if len(periods) <= MAX_LISTED_PERIODS:
+                history = log.filter(F.col("period").isin(periods))
+            else:
+                history = log.join(touched, "period", "left_semi")
             rebuilt = merge.keep_last(
                 history, ["batch_seq", "row_seq"], ["value", "unit", "extracted_at", "batch_seq", "row_seq"]
             ).withColumn("period", F.make_date("ref_year", "ref_month", F.lit(1)))
