@@ -30,9 +30,10 @@ DISCOVERY_SELECTORS = [("tag", "main"), ("class", "elementor-widget-container"),
 DIAGNOSIS_MIN_CHARS = 50
 DISCOVERY_MIN_CHARS = 100
 
-# A price element of a card, and a price inside card text.
-PRICE_ELEMENT = r"R\$\s*[\d.]+,\d+"
-PRICE_IN_TEXT = r"R?\$?\s*([\d.]+,\d{2})"
+# A price element of a card, and a price inside card text.  Pages put no-break
+# spaces after 'R$', so white space is matched in the Unicode sense.
+PRICE_ELEMENT = r"(?U)R\$\s*[\d.]+,\d+"
+PRICE_IN_TEXT = r"(?U)R?\$?\s*([\d.]+,\d{2})"
 
 # Publishers whose card is searched as text before looking for a price element.
 CARD_TEXT_FIRST = ["SP"]
