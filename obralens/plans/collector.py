@@ -60,6 +60,13 @@ def _page_strategy() -> F.Column:
     return F.arrays_overlap(F.col("value_rules"), F.array(*[F.lit(s) for s in PAGE_STRATEGIES]))
 
 
+def _period_checked() -> F.Column:
+    """False for publishers whose month marker names no year, so any month's page passes it."""
+    no_year = (F.col("availability_rule") == "visible_marker") & ~F.coalesce(
+        F.col("marker_template").contains("{Y}"), F.lit(False))
+    return ~no_year
+
+
 def value_bearing(caps: DataFrame) -> DataFrame:
     """Captures that can carry a value: pages of page publishers, documents of the others."""
     looks_like_doc = F.lower("url").contains(".pdf") | (F.col("availability_rule") == "document_response")
@@ -303,18 +310,24 @@ def latest_results(spark: SparkSession, t: Tables) -> DataFrame:
     """Per latest-mode run and requested code: status, month, series, value or message."""
     found = latest_periods(spark, t)
     caps = materialize(value_bearing(_captures(t)).join(found.select("run_id", "source_id", "latest_period"),
-                                                        ["run_id", "source_id"]))
+                                                        ["run_id", "source_id"])
+                       .withColumn("period_checked", _period_checked()))
     doc_vals = materialize(_best_value(caps, _layout_values(t, caps).unionByName(_text_values(t, caps))))
+    # A publisher whose marker names no year cannot tell months apart: as the collector
+    # does, its current bulletin is labelled with the discovered month, flagged unverified.
     doc_vals = doc_vals.join(caps.select("capture_id", "run_id", "source_id", "doc_period", "latest_period",
-                                         "fetched_at"), "capture_id").filter(F.col("doc_period") == F.col("latest_period"))
+                                         "fetched_at", "period_checked"), "capture_id").filter(
+        (F.col("doc_period") == F.col("latest_period")) | ~F.col("period_checked")).withColumn(
+        "period_verified", F.coalesce(F.col("doc_period") == F.col("latest_period"), F.lit(False)))
     table_checks = caps.filter(uses("table_cell_value")).select("capture_id", F.col("latest_period").alias("period")) \
         .filter(F.col("period").isNotNull())
     page_vals = materialize(_best_value(caps, _page_values(spark, t, caps, table_checks))).join(
-        caps.select("capture_id", "run_id", "source_id", "fetched_at"), "capture_id")
-    vals = doc_vals.select("run_id", "source_id", "value", "strategy", "fetched_at").unionByName(
-        page_vals.select("run_id", "source_id", "value", "strategy", "fetched_at"))
-    best = vals.groupBy("run_id", "source_id").agg(F.min_by(F.struct("value", "strategy", "fetched_at"),
-                                                            "fetched_at").alias("_v"))
+        caps.select("capture_id", "run_id", "source_id", "fetched_at", "period_checked"), "capture_id")
+    vals = doc_vals.select("run_id", "source_id", "value", "strategy", "fetched_at", "period_verified").unionByName(
+        page_vals.select("run_id", "source_id", "value", "strategy", "fetched_at",
+                         F.col("period_checked").alias("period_verified")))
+    best = vals.groupBy("run_id", "source_id").agg(F.min_by(
+        F.struct("value", "strategy", "fetched_at", "period_verified"), "fetched_at").alias("_v"))
     pubs = F.broadcast(t.publishers.select("source_id", "series"))
     known = found.join(best, ["run_id", "source_id"], "left").join(pubs, "source_id")
     ok = F.coalesce(F.col("_v.value") > 0, F.lit(False))
@@ -325,12 +338,14 @@ def latest_results(spark: SparkSession, t: Tables) -> DataFrame:
         "run_id", F.col("source_id").alias("estado"), "source_ord", status.alias("status"),
         F.when(ok, F.month("latest_period")).alias("ref_month"), F.when(ok, F.year("latest_period")).alias("ref_year"),
         F.when(ok, F.col("series")).alias("series"), F.when(ok, F.col("_v.value").cast("double")).alias("value"),
-        F.when(ok, F.col("_v.fetched_at")).alias("extracted_at"), message.alias("message"))
+        F.when(ok, F.col("_v.fetched_at")).alias("extracted_at"), message.alias("message"),
+        F.when(ok, F.col("_v.period_verified")).alias("period_verified"))
     unknown = requests.unknown_sources(t.run_requests.filter(F.col("mode") == "latest"), t.publishers).select(
         "run_id", F.col("code").alias("estado"), F.lit(None).cast("int").alias("source_ord"), F.lit(ERROR).alias("status"),
         F.lit(None).cast("int").alias("ref_month"), F.lit(None).cast("int").alias("ref_year"),
         F.lit(None).cast("string").alias("series"), F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("timestamp_ntz").alias("extracted_at"), F.lit(UNKNOWN_SOURCE_MESSAGE).alias("message"))
+        F.lit(None).cast("timestamp_ntz").alias("extracted_at"), F.lit(UNKNOWN_SOURCE_MESSAGE).alias("message"),
+        F.lit(None).cast("boolean").alias("period_verified"))
     out = known_rows.unionByName(unknown)
     order = t.run_requests.filter(F.col("mode") == "latest").select(
         "run_id", F.transform("source_ids", lambda c: F.upper(c)).alias("_codes"))
