@@ -60,7 +60,7 @@ def catalogue_raw_documents(captures: DataFrame) -> DataFrame:
 
 def match_document_response(captures: DataFrame, publishers: DataFrame) -> DataFrame:
     """For publishers that answer with the document itself: is the month published?"""
-    doc_pubs = F.broadcast(publishers.filter(F.col("availability_rule") == "document_response").select("source_id"))
+    doc_pubs = publishers.filter(F.col("availability_rule") == "document_response").select("source_id")
     return captures.join(doc_pubs, "source_id", "left_semi").select(
         "capture_id", "source_id", "period", is_document().alias("published"),
         F.when(fetch_failed(), F.lit("fetch_error")).alias("reason"),

@@ -69,7 +69,7 @@ def page_links(captures: DataFrame) -> DataFrame:
 
 def resolve_urls(captures: DataFrame, publishers: DataFrame) -> DataFrame:
     """Absolute URLs of every page link against its publisher's site."""
-    sites = F.broadcast(publishers.select("source_id", "base_url"))
+    sites = publishers.select("source_id", "base_url")
     return page_links(captures).join(sites, "source_id", "left").select(
         "capture_id", "ordinal", "href", resolve_url(F.col("href"), F.col("base_url")).alias("url")
     )

@@ -49,9 +49,9 @@ def source_profiles(publishers: DataFrame) -> DataFrame:
 
 
 def capture_rules(captures: DataFrame, publishers: DataFrame) -> DataFrame:
-    """Each capture with its publisher's rules (the rule table is broadcast: one row per publisher)."""
+    """Each capture with its publisher's rules (one row per publisher, joined on its code)."""
     return captures.select("capture_id", "source_id", "period", "run_id").join(
-        F.broadcast(publishers), "source_id")
+        publishers, "source_id")
 
 
 def uses(strategy: str) -> F.Column:

@@ -2,8 +2,9 @@
 
 A run either compiles one month (``mode = 'month'``) or asks every
 publisher for its newest month (``mode = 'latest'``).  The publisher rule
-table is a fixed-size dimension (one row per publisher), so joining runs to
-it is a broadcast hash join on an equality key.
+table holds one row per publisher, so the planner's size check (the broadcast
+threshold) turns joins to it into broadcast hash joins on an equality key,
+with a shuffle join as the way beyond that size.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def select_sources(requests: DataFrame, publishers: DataFrame) -> DataFrame:
     codes = F.when(F.coalesce(F.size("requested"), F.lit(0)) <= 0, F.array(F.lit(_ALL))).otherwise(
         F.col("requested"))
     wanted = runs.select("run_id", "mode", F.explode(F.array_distinct(codes)).alias("_k"))
-    keyed = F.broadcast(_publisher_keys(publishers))
+    keyed = _publisher_keys(publishers)
     picked = wanted.join(keyed, "_k").filter(~((F.col("mode") == "latest") & (F.col("source_id") == LATEST_EXCLUDED)))
     return picked.select("run_id", "source_id", "source_ord")
 
@@ -67,6 +68,6 @@ def unknown_sources(requests: DataFrame, publishers: DataFrame) -> DataFrame:
     codes = requests.select(
         "run_id", "mode", F.explode(F.array_distinct(F.transform("source_ids", lambda c: F.upper(c)))).alias("code")
     ).filter(F.col("code").isNotNull())
-    pubs = F.broadcast(publishers.select(F.col("source_id").alias("_sid")))
+    pubs = publishers.select(F.col("source_id").alias("_sid"))
     known = (F.col("code") == F.col("_sid")) & ~((F.col("mode") == "latest") & (F.col("_sid") == LATEST_EXCLUDED))
     return codes.join(pubs, known, "left_anti").select("run_id", "code")

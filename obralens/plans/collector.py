@@ -15,7 +15,8 @@ are answered at once:
 * the successes are upserted into the compiled table (``compile_month``) and
   each run is summarised and graded (``run_summary``, ``run_outcome``).
 
-Publishers are a fixed-size rule table and are broadcast; everything that
+Publishers are a small rule table, which the planner broadcasts after checking its
+size against the broadcast threshold (a shuffle join beyond it); everything that
 grows (captures, words, lines, elements) is joined on ``capture_id`` or on
 (run, publisher, month) keys.
 """
@@ -50,7 +51,7 @@ def _captures(t: Tables) -> DataFrame:
     Many branches of a run read this table; the written copy keeps their
     plans small.
     """
-    pubs = F.broadcast(t.publishers)
+    pubs = t.publishers
     caps = t.captures.select("capture_id", "run_id", "source_id", "period", "url", "fetched_at", "http_status",
                              "content_type", "fetch_error", F.col("html").isNotNull().alias("has_html"))
     return materialize(caps.join(pubs, "source_id").withColumn("doc_period", document_period()))
@@ -220,7 +221,7 @@ def audited_targets(spark: SparkSession, t: Tables) -> DataFrame:
     vals = vals.join(targets.select("run_id", "source_id", "period"), ["run_id", "source_id", "period"], "left_semi")
     best = vals.groupBy("run_id", "source_id", "period").agg(F.min_by(
         F.struct("value", "strategy", "series", "unit", "fetched_at"), "fetched_at").alias("_v"))
-    pubs = F.broadcast(t.publishers.select("source_id", "series", "unit", "marker_template", "availability_rule"))
+    pubs = t.publishers.select("source_id", "series", "unit", "marker_template", "availability_rule")
     out = targets.join(ev_agg, ["run_id", "source_id", "period"], "left").join(
         best, ["run_id", "source_id", "period"], "left").join(pubs, "source_id")
     published = F.coalesce("published", F.lit(False))
@@ -328,7 +329,7 @@ def latest_results(spark: SparkSession, t: Tables) -> DataFrame:
                          F.col("period_checked").alias("period_verified")))
     best = vals.groupBy("run_id", "source_id").agg(F.min_by(
         F.struct("value", "strategy", "fetched_at", "period_verified"), "fetched_at").alias("_v"))
-    pubs = F.broadcast(t.publishers.select("source_id", "series"))
+    pubs = t.publishers.select("source_id", "series")
     known = found.join(best, ["run_id", "source_id"], "left").join(pubs, "source_id")
     ok = F.coalesce(F.col("_v.value") > 0, F.lit(False))
     status = F.when(F.col("latest_period").isNull() | ~ok, F.lit(FAILED)).otherwise(F.lit(SUCCESS))

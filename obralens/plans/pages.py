@@ -25,8 +25,8 @@ def page_nodes(spark: SparkSession, captures: DataFrame) -> DataFrame:
 
 def month_checks(t: Tables) -> DataFrame:
     """Page captures of a requested month with their publisher's availability rules."""
-    pubs = F.broadcast(t.publishers.select("source_id", "availability_rule", "marker_template", "link_rule",
-                                           "base_url", "labels", "container_classes", "value_rules"))
+    pubs = t.publishers.select("source_id", "availability_rule", "marker_template", "link_rule",
+                                           "base_url", "labels", "container_classes", "value_rules")
     caps = t.captures.filter(F.col("html").isNotNull() & F.col("period").isNotNull()).select(
         "capture_id", "run_id", "source_id", "period", "url", "fetched_at")
     return caps.join(pubs, "source_id")
