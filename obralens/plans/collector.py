@@ -153,9 +153,14 @@ def _best_value(caps: DataFrame, candidates: DataFrame) -> DataFrame:
         "capture_id", F.col("_b.value").alias("value"), F.col("_b.strategy").alias("strategy"))
 
 
-def extracted_values(spark: SparkSession, t: Tables) -> DataFrame:
-    """Every value-bearing capture with its value and strategy, or the reason it has none."""
+def extracted_values(spark: SparkSession, t: Tables, only: DataFrame | None = None) -> DataFrame:
+    """Every value-bearing capture with its value and strategy, or the reason it has none.
+
+    ``only`` (capture_id) limits the work to the captures a caller needs.
+    """
     caps = value_bearing(_captures(t))
+    if only is not None:
+        caps = materialize(caps.join(only.select("capture_id").distinct(), "capture_id", "left_semi"))
     candidates = (_layout_values(t, caps).unionByName(_text_values(t, caps))
                   .unionByName(_page_values(spark, t, caps)))
     best = materialize(_best_value(caps, candidates))
@@ -217,7 +222,7 @@ def audited_targets(spark: SparkSession, t: Tables) -> DataFrame:
     ev_agg = ev.groupBy("run_id", "source_id", "period").agg(
         F.bool_or("published").alias("published"), F.bool_and("errored").alias("all_errored"),
         F.count("*").alias("n_captures"))
-    vals = extracted_values(spark, t).filter(F.col("value").isNotNull())
+    vals = extracted_values(spark, t, only=tcaps).filter(F.col("value").isNotNull())
     vals = vals.join(targets.select("run_id", "source_id", "period"), ["run_id", "source_id", "period"], "left_semi")
     best = vals.groupBy("run_id", "source_id", "period").agg(F.min_by(
         F.struct("value", "strategy", "series", "unit", "fetched_at"), "fetched_at").alias("_v"))
