@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 from obralens.functions.urls import resolve_url
 
@@ -19,9 +19,9 @@ def test_matches_standard_library(spark):
     df = spark.createDataFrame(rows, "href string, base string")
     got = df.select("href", "base", resolve_url("href", "base").alias("url")).collect()
     for r in got:
-        want = r.href if r.href.startswith("http") else urljoin(r.base, r.href)
-        if r.href == "" or r.href.startswith("#") or r.href.startswith("?"):
-            continue
+        # A browser gives an empty site path as '/', which the standard library does not.
+        base = r.base if urlsplit(r.base).path else r.base + "/"
+        want = r.href if r.href.startswith("http") else urljoin(base, r.href)
         assert r.url == want, (r.href, r.base, r.url, want)
 
 
