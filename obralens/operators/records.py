@@ -22,13 +22,14 @@ REASONS = ("code", "month", "year", "entries", "amount")
 
 
 def distinct_arrivals(scraped: DataFrame) -> DataFrame:
-    """One row per ``row_seq``, hash-partitioned by ``record_id``.
+    """One row per ``row_seq``.
 
-    Copies of a row share ``row_seq`` and ``record_id``; partitioning by the
-    record first lets the de-duplication and any later per-record window or
-    aggregate reuse one shuffle.
+    Copies of a row share ``row_seq`` and ``record_id``.  De-duplication is an
+    aggregate, so copies collapse map-side before any shuffle: a batch
+    delivered many times never piles up in one task.  Per-record steps then
+    shuffle the distinct rows by ``record_id``.
     """
-    return scraped.repartition("record_id").dropDuplicates(["record_id", "row_seq"])
+    return scraped.dropDuplicates(["record_id", "row_seq"])
 
 
 def with_entry_fields(rows: DataFrame) -> DataFrame:
