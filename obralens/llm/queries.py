@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.llm import line_frequency, line_windows, sharding
+from obralens.llm import embedding_neighbours, line_frequency, line_windows, sharding, simhash
 from obralens.llm.columns import read
 
 
@@ -36,3 +36,13 @@ def uniform_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shuffle_into_shards(docs, ["doc_id", "text_crc32"], 8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies that it belongs to."""
+    return simhash.near_duplicates(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every embedding with others at a cosine of 0.95 or more, and the group they make."""
+    return embedding_neighbours.near_duplicate_vectors(read(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
