@@ -39,3 +39,9 @@ def row_key(id_col: str, text_col: str) -> Column:
 def held_out(id_col: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to the fold that models never learn from."""
     return F.coalesce(F.crc32(quoted(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def hash_sample(rows: DataFrame, id_col: str, n: int) -> DataFrame:
+    """The ids of ``n`` rows at the most, picked by the hash of the id and so the same in every run."""
+    ids = rows.select(quoted(id_col).alias("id")).filter("id is not null")
+    return ids.orderBy(F.xxhash64("id"), "id").limit(n)

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.llm import embedding_neighbours, line_frequency, line_windows, sharding, simhash
-from obralens.llm.columns import read
+from obralens.llm import (
+    embedding_neighbours, line_frequency, line_windows, packing, quality_model, sharding, simhash, toxicity,
+)
+from obralens.llm.columns import held_out, read
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +48,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of every embedding with others at a cosine of 0.95 or more, and the group they make."""
     return embedding_neighbours.near_duplicate_vectors(read(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is good text, learnt from trusted documents and unlabelled ones."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", held_out("doc_id", 4, 2).alias("held_out"))
+    trusted = read(spark, tables_dir, "labels").filter((F.col("quality") == 1) & ~held_out("doc_id", 4, 2))
+    model = quality_model.train_quality(docs.filter("not held_out"), trusted)
+    return quality_model.score_quality(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learnt from labelled documents outside one fold in three."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", held_out("doc_id", 3, 1).alias("held_out"))
+    labels = read(spark, tables_dir, "labels").filter(~held_out("doc_id", 3, 1))
+    model = toxicity.train_toxicity(docs, labels)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of documents in training sequences of 2048 tokens, similar documents near each other."""
+    return packing.pack_documents(read(spark, tables_dir, "documents").select("doc_id", "text"))
