@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obralens.llm.columns import SPACES, others, quoted, words
+from obralens.llm.tables import written
 
 SYMBOLS = "#*$%&|<>"
 
@@ -78,7 +79,8 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", host_col: str =
     """
     results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_words_left",
                "base_failed", "kept")
-    templates = template_lines(docs, text_col, host_col, max_line_share, min_line_documents)
+    # Once written, the list has a known size, so the planner can send it to the texts instead of moving them.
+    templates = written(template_lines(docs, text_col, host_col, max_line_share, min_line_documents), "template-lines")
     text = F.coalesce(quoted(text_col), F.lit(""))
     listed = docs.select(F.struct(*others(docs, *results)).alias("row"), text.alias("text"),
                          words(text).alias("words"), F.xxhash64(quoted(host_col)).alias("host_key"))
