@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ def words(text: Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body names it.
+
+    A plain column in the body of a ``transform`` or ``filter`` may be replaced
+    by its whole expression and then computed again for every element.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """Names a row by its id and text, so that rows which repeat an id with another text stay apart."""
     return F.xxhash64(quoted(id_col), quoted(text_col))

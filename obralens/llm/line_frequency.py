@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obralens.llm.columns import SPACES, others, quoted, words
+from obralens.llm.columns import SPACES, let, others, quoted, words
 from obralens.llm.tables import written
 
 SYMBOLS = "#*$%&|<>"
@@ -16,30 +16,35 @@ def _plain_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), "[\\x20\\x09-\\x0D]+", " "))
 
 
-def _repeated_word_count(listed: str) -> Column:
-    """Words covered by windows of three that occur twice or more; ``listed`` names the sorted windows.
+def _repeated_word_count(words: Column) -> Column:
+    """Words in windows of three that occur twice or more.
 
-    Equal windows are neighbours in the sorted list, so one look to each side tells a repeated one.
+    Windows are sorted by hash, so that equal ones are neighbours.
     """
-    w = F.col(listed)
-    repeated = F.filter(w, lambda x, i: (x["h"] == F.try_element_at(w, i + 2)["h"])
-                        | ((i > 0) & (x["h"] == F.try_element_at(w, F.greatest(i, F.lit(1)))["h"])))
-    places = F.flatten(F.transform(repeated, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))
-    return F.size(F.array_distinct(places))
+    def covered(w: Column) -> Column:
+        same = lambda x, at: F.coalesce(x["h"] == F.try_element_at(w, at)["h"], F.lit(False))
+        repeated = F.filter(w, lambda x, i: same(x, i + 2) | ((i > 0) & same(x, F.greatest(i, F.lit(1)))))
+        return F.size(F.array_distinct(F.flatten(F.transform(
+            repeated, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
+        F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("h"), i.alias("at")))
+    return F.when(F.size(words) >= 3, let(F.sort_array(windows), covered)).otherwise(0)
 
 
 def _filled_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
 
 
-def _measures(text: Column) -> dict[str, Column]:
-    """Counts that need no look at other documents; the repeated words follow from ``windows``."""
-    filled = _filled_lines(text)
-    return {
-        "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": (F.size(filled) - F.size(F.array_distinct(filled))).cast("long"),
-    }
+def text_measures(text: Column) -> Column:
+    """Struct of counts of words, their characters, symbols, repeated lines and repeated words of one text."""
+    lines = let(_filled_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    counted = let(words(text), lambda w: F.struct(F.size(w).alias("n"), _repeated_word_count(w).alias("repeated")))
+    return let(counted, lambda c: F.struct(
+        c["n"].cast("long").alias("n_words"),
+        F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        lines.cast("long").alias("n_dup_lines"), c["repeated"].cast("long").alias("n_repeat_words")))
 
 
 def template_lines(docs: DataFrame, text_col: str, host_col: str, max_share: float, min_documents: int) -> DataFrame:
@@ -83,18 +88,9 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", host_col: str =
     templates = written(template_lines(docs, text_col, host_col, max_line_share, min_line_documents), "template-lines")
     text = F.coalesce(quoted(text_col), F.lit(""))
     listed = docs.select(F.struct(*others(docs, *results)).alias("row"), text.alias("text"),
-                         words(text).alias("words"), F.xxhash64(quoted(host_col)).alias("host_key"))
-    word = lambda i: F.col("words")[i]
-    windows = F.when(F.size("words") >= 3, F.transform(
-        F.sequence(F.lit(0), F.size("words") - 3),
-        lambda i: F.struct(F.xxhash64(word(i), word(i + 1), word(i + 2)).alias("h"), i.alias("at"))))
-    measured = listed.select(
-        "row", "text", "host_key", F.size("words").cast("long").alias("n_words"),
-        *[c.alias(name) for name, c in _measures(F.col("text")).items()],
-        F.sort_array(windows).alias("windows"))
-    counted = measured.select(
-        "row", "text", "host_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-        F.greatest(_repeated_word_count("windows"), F.lit(0)).cast("long").alias("n_repeat_words"))
+                         F.xxhash64(quoted(host_col)).alias("host_key"))
+    # A generator's result is computed once for each row, whatever is asked of it later.
+    counted = listed.select("row", "text", "host_key", F.inline(F.array(text_measures(F.col("text")))))
 
     lines_left = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("templates", F.xxhash64(_plain_line(x))))
     cut = (counted.join(templates, "host_key", "left")

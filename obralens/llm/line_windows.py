@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obralens.llm.columns import others, quoted, row_key
+from obralens.llm.columns import let, quoted, row_key
 
 
 def _line_hashes(lines: Column) -> Column:
@@ -33,12 +33,12 @@ def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keyed = docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("row"),
                         quoted(id_col).alias("id"), row_key(id_col, text_col).alias("key"),
                         F.split(quoted(text_col), "\n").alias("lines"))
-    hashed = (keyed.select("id", "key", _line_hashes(F.col("lines")).alias("l"))
-              .filter(F.size("l") >= window))
-    windows = F.transform(F.sequence(F.lit(0), F.size("l") - window), lambda i: F.struct(
-        F.col("l")[i]["at"].alias("start"), F.col("l")[i + (window - 1)]["at"].alias("end"),
-        F.xxhash64(*[F.col("l")[i + k]["h"] for k in range(window)]).alias("h")))
-    found = hashed.select("id", "key", F.explode(windows).alias("w")).select("id", "key", "w.*")
+    def windows(lines: Column) -> Column:
+        return F.when(F.size(lines) >= window, F.transform(F.sequence(F.lit(0), F.size(lines) - window), lambda i: F.struct(
+            lines[i]["at"].alias("start"), lines[i + (window - 1)]["at"].alias("end"),
+            F.xxhash64(*[lines[i + k]["h"] for k in range(window)]).alias("h"))))
+
+    found = keyed.select("id", "key", F.inline(let(_line_hashes(F.col("lines")), windows)))
 
     first = (found.groupBy("h")
              .agg(F.min(F.struct("id", "key", "start")).alias("first"),
@@ -49,8 +49,8 @@ def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .select("key", F.array_distinct(F.flatten(
                    F.transform("spans", lambda s: F.sequence(s["start"], s["end"])))).alias("gone")))
 
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"),
-                       lambda i: F.col("lines")[i])
+    kept = let(F.col("lines"), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: lines[i]))
     text = F.when(F.col("gone").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
     joined = keyed.join(covered, "key", "left").select(
         "row", text.alias("new_text"), F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens.llm import (
-    embedding_neighbours, line_frequency, line_windows, packing, quality_model, sharding, simhash, toxicity,
+    embedding_neighbours, language_model, line_frequency, line_windows, packing, quality_model, sharding, simhash,
+    toxicity,
 )
 from obralens.llm.columns import held_out, read
 
@@ -71,3 +72,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of documents in training sequences of 2048 tokens, similar documents near each other."""
     return packing.pack_documents(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a backoff model of the documents outside one fold in seven."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", held_out("doc_id", 7, 2).alias("held_out"))
+    model = language_model.train_katz(docs.filter("not held_out"))
+    return language_model.score_katz(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"), "score")

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens.llm.columns import hash_sample, others, quoted
@@ -32,6 +32,7 @@ DECAY = 0.7  # weight of a triple for each letter that it skips
 STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 LETTERS = 64
 SKIPPED = 255
+RIDGE = 0.01  # keeps the curve finite where scores tell all toxic texts apart
 BLOCK = 1 << 20
 
 
@@ -208,13 +209,12 @@ def _linear_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarra
 def _calibrate(scores: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:
     """Slope and offset of the logistic curve through the scores, for a share ``prior`` of toxic texts."""
     n = max(1, toxic.sum()), max(1, (~toxic).sum())
-    goal = np.where(toxic, (n[0] + 1) / (n[0] + 2), 1 / (n[1] + 2))
     weight = np.where(toxic, prior / n[0], (1 - prior) / n[1]) * len(scores)
     x, w = np.stack([scores, np.ones(len(scores))], axis=1), np.zeros(2)
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (weight * p * (1 - p) + 1e-9)[:, None]).T @ x + 1e-3 * np.eye(2),
-                               x.T @ (weight * (goal - p)) - 1e-3 * w)
+        step = np.linalg.solve((x * (weight * p * (1 - p) + 1e-9)[:, None]).T @ x + RIDGE * np.eye(2),
+                               x.T @ (weight * (toxic - p)) - RIDGE * w)
         w += step * min(1.0, 5 / (np.abs(step).max() + 1e-9))
         if np.abs(step).max() < 1e-6:
             break
@@ -227,11 +227,12 @@ def _with_a_letter_more(words: list[bytes], rng: np.random.Generator) -> list[by
     return [w[:at] + bytes([int(rng.integers(1, 27))]) + w[at:] for w, at in zip(words, places)]
 
 
-def fit_toxicity(texts: list[str], toxic: np.ndarray, prior: float, landmarks: int = 128,
+def fit_toxicity(texts: list[str], toxic: np.ndarray, prior: float, landmarks: int = 192,
                  negatives: int = 10_000, rounds: int = 3, seed: int = 5) -> ToxicityModel:
     """Learn from whole texts, or their distinct words, and whether each is toxic."""
-    codes = [letter_codes(t) for t in texts]
-    bags = [set(_spelled(c)) for c in codes]
+    codes = [letter_codes(t).astype(np.uint8) for t in texts]
+    pool: dict[bytes, bytes] = {}  # one object for each distinct word
+    bags = [{pool.setdefault(w, w) for w in _spelled(c)} for c in codes]
     held = [Counter(w for bag, t in zip(bags, toxic) if t == side for w in bag if len(w) > 3) for side in (True, False)]
     n = [max(1, int(toxic.sum())), max(1, int((~toxic).sum()))]
     # How much more often toxic texts hold a word than the others, in standard deviations.
@@ -247,8 +248,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, prior: float, landmarks: i
     features, row = _landmark_features(list(dict.fromkeys(typical[:landmarks - len(spread)] + spread)))
     values, vectors = np.linalg.eigh((features.T @ features).astype(np.float64))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-2))  # from kernel columns to coordinates
-    flat = np.concatenate(codes)
-    text_of = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
+    blocks = np.array_split(np.arange(len(codes)), 1 + sum(map(len, codes)) // (1 << 18))
+    del pool, bags
 
     positive = set(typical[:landmarks // 4])
     negative = {clean[i] for i in rng.permutation(len(clean))[:negatives]}
@@ -259,21 +260,24 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, prior: float, landmarks: i
         cost = np.where(y > 0, max(1.0, len(good) / len(bad) / 10), 1.0)
         machine = _linear_machine(_kernel(bad + good, features, row) @ whiten, y, cost)
         weights = np.append(features[:-1] @ (whiten @ machine[:-1]), 0).astype(np.float32)[row]
-        starts, scores = word_scores(flat, weights)
-        worst = np.zeros(len(texts))
-        np.maximum.at(worst, text_of[starts], scores)
-        # The word that speaks most for toxicity stands for its text, in toxic and in other texts.
-        top = starts[(scores == worst[text_of[starts]]) & (scores > 0)]
-        stop = np.nonzero(flat == 0)[0]
-        picked = [(flat[a:b].astype(np.uint8).tobytes(), toxic[text_of[a]])
-                  for a, b in zip(top, stop[np.searchsorted(stop, top)])]
+        worst, picked = np.zeros(len(texts)), []
+        for block in blocks:
+            flat = np.concatenate([codes[i] for i in block]).astype(np.int32)
+            text_of = np.repeat(block, [len(codes[i]) for i in block])
+            starts, scores = word_scores(flat, weights)
+            np.maximum.at(worst, text_of[starts], scores)
+            # The word that speaks most for toxicity stands for its text, in toxic and in other texts.
+            top = starts[(scores == worst[text_of[starts]]) & (scores > 0)]
+            stop = np.nonzero(flat == 0)[0]
+            picked += [(flat[a:b].astype(np.uint8).tobytes(), toxic[text_of[a]])
+                       for a, b in zip(top, stop[np.searchsorted(stop, top)])]
         negative |= {w for w, t in picked if not t}
         positive = {w for w, t in picked if t and lift.get(w, 0) > 0} or positive
     return ToxicityModel(weights, *_calibrate(worst, toxic, prior))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", sample: int = 2000, max_chars: int = 100_000) -> ToxicityModel:
+                   label_col: str = "toxic", sample: int = 1500, max_chars: int = 100_000) -> ToxicityModel:
     """Fit a model on ``sample`` toxic and twice as many other labelled texts at the most.
 
     Texts of more than ``max_chars`` characters are left out of the sample;
@@ -291,18 +295,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     return fit_toxicity(list(rows["words"]), rows["toxic"].to_numpy(bool), prior)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability that the whole text is toxic.
-
-    Null and empty texts have the score of a text without any matching word.
-    An input column called ``score`` is replaced.
-    """
-    make_importable(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def probability_of(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
+    """A column function: the probability that a whole text is toxic; null and empty texts hold no toxic word."""
+    make_importable(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def probability(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
             yield pd.Series(shared.value.probability([t or "" for t in part]))
 
-    return docs.select(*others(docs, "score"), score(quoted(text_col)).alias("score"))
+    return probability
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``score``, the probability of being toxic; an input column of that name is replaced."""
+    score = probability_of(docs.sparkSession, model)(quoted(text_col))
+    return docs.select(*others(docs, "score"), score.alias("score"))
