@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens.llm import (
-    embedding_neighbours, language_model, line_frequency, line_windows, packing, quality_model, sharding, simhash,
-    toxicity,
+    embedding_neighbours, language_model, line_frequency, line_windows, packing, piece_transducer, quality_model,
+    sharding, simhash, toxicity,
 )
 from obralens.llm.columns import held_out, read
 
@@ -81,3 +81,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score_katz(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"), "score")
+
+
+def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document and whether they decode to its text."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return piece_transducer.encode_pieces(docs).select("doc_id", "piece_ids", "round_trip")
