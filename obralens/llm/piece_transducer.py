@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -31,7 +32,8 @@ from obralens.session import make_importable
 MARK = "▁"  # stands for a space in pieces
 MODEL = "piece_bpe_32k.model"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # kinds of piece in a model file
-REMEMBERED = 400_000  # stretches whose ids a worker keeps
+NEVER = float("-inf")
+REMEMBERED = 800_000  # stretches whose ids a worker keeps
 
 
 class PieceTransducer:
@@ -50,56 +52,108 @@ class PieceTransducer:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.longest = max(map(len, self.ids))
-        long = [p for p in self.ids if len(p) > 1]
-        inner = {c for p in long for c in p}
-        stops = "".join(re.escape(c) for c in "\n\t\r" if c not in inner)
-        crossed = any(MARK in p.lstrip(MARK) for p in long)
-        self.stretches = re.compile("(?s).+" if crossed else f"{MARK}+[^{MARK}{stops}]*|[^{MARK}{stops}]+|[{stops}]" if stops
-                                    else f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+        self.starts = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        self.stretches = self._cuts()
         self.known: dict[str, tuple[int, ...]] = {}
+        self.grown = lru_cache(None)(self._grown)
         self.follows = lru_cache(1 << 18)(self._follows)
 
-    def _merged(self, text: str) -> list[str]:
-        """The text's characters after all merges, best score first and then from the left."""
+    def _cuts(self) -> re.Pattern:
+        """Stretches between places that no piece crosses: before spaces, and between letters and most signs."""
+        steps = {(a, b) for p in self.ids for a, b in zip(p, p[1:])}
+        if any(b == MARK != a for a, b in steps):
+            return re.compile("(?s).+")
+        signs = {c for c in map(chr, range(128)) if not c.isalnum() and c not in "_ "}
+        joined = {c for a, b in steps for c, d in ((a, b), (b, a)) if c in signs and d.isalnum()}
+        own = "".join(re.escape(c) for c in sorted(signs - joined))
+        # After its first character a stretch goes on unless a letter and such a sign meet.
+        return re.compile(f"{MARK}*[^{MARK}](?:(?<=[{own}])[{own}]+|(?<![{own}])[^{MARK}{own}]+|(?<=[^\\w{own}])[{own}]+"
+                          f"|(?<=[{own}])[^\\w{MARK}{own}]+)*|{MARK}+")
+
+    def _merges(self, text: str) -> Iterator[list[str]]:
+        """The text's parts after each merge, best score first and then from the left, from single characters on."""
         parts = list(text)
         while True:
+            yield parts
             best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores),
                        default=None)
             if best is None:
-                return parts
-            at = -best[1]
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+                return
+            parts = [*parts[:-best[1]], parts[-best[1]] + parts[1 - best[1]], *parts[2 - best[1]:]]
+
+    def _grown(self, piece: str) -> tuple[list[str], list[str]] | None:
+        """What the piece's first and last part are while it grows; None if merging doesn't make it, or not in order of score."""
+        steps = list(self._merges(piece))
+        made = [self.scores[next(p for p, q in zip(now, [*before, ""]) if p != q)] for before, now in zip(steps, steps[1:])]
+        if len(steps[-1]) > 1 or made != sorted(made, reverse=True):
+            return None
+        return list(dict.fromkeys(s[0] for s in steps)), list(dict.fromkeys(s[-1] for s in steps))
 
     def _follows(self, last: str, piece: str) -> bool:
         """Whether the merges keep the boundary between two pieces; an empty ``last`` asks for the piece alone."""
-        return self._merged(last + piece) == ([last, piece] if last else [piece])
+        after = self.grown(piece)
+        before = self.grown(last) if last else None
+        if after is None or last and before is None:
+            return [*self._merges(last + piece)][-1] == [p for p in (last, piece) if p]
+        if not last:
+            return True
+        # Both sides grow in order of score; the boundary falls if a merge across it comes first.
+        scores, lefts, rights, i, j = self.scores, before[1], after[0], 0, 0
+        while True:
+            across = scores.get(lefts[i] + rights[j], NEVER)
+            left = scores[lefts[i + 1]] if i + 1 < len(lefts) else NEVER
+            right = scores[rights[j + 1]] if j + 1 < len(rights) else NEVER
+            if across > left and across >= right:
+                return False
+            if left == right == NEVER:
+                return True
+            if left >= right:
+                i += 1
+            else:
+                j += 1
+
+    def _ends(self, text: str, at: int) -> list[int]:
+        """Where the pieces that begin at a character end, the longest last; none for a character written as bytes."""
+        found, ids, starts = [], self.ids, self.starts
+        for end in range(at + 1, min(len(text), at + self.longest) + 1):
+            piece = text[at:end]
+            if piece in ids:
+                found.append(end)
+            elif piece not in starts:
+                break
+        return found
 
     def shortest_path(self, text: str) -> tuple[int, ...]:
-        """Ids along the cheapest allowed path through one stretch."""
-        ids, follows, n = self.ids, self.follows, len(text)
-        reached: list[dict[str, tuple[int, int, str]]] = [{} for _ in range(n + 1)]
-        reached[0][""] = (0, 0, "")  # by last piece: cost, where it began, and the piece before
-        for at in range(n):
-            if not reached[at]:
-                continue
-            for end in range(at + 1, min(n, at + self.longest) + 1):
+        """Ids along the cheapest path through one stretch.
+
+        Forbidden steps cost without bound and one path has none, so the first
+        complete path that a search by longest pieces finds is the cheapest.
+        """
+        follows, ids, n = self.follows, self.ids, len(text)
+        path, ways, dead = [(0, "")], [self._ends(text, 0)], set()
+        while path[-1][0] < n:
+            at, last = path[-1]
+            step = None
+            if text[at] not in ids and (at + 1, "") not in dead:
+                step = at + 1, ""  # bytes, next to which nothing merges
+            while step is None and ways[-1]:
+                end = ways[-1].pop()
                 piece = text[at:end]
-                if piece in ids:
-                    for last, (cost, _, _) in reached[at].items():
-                        if follows(last, piece) and cost + 1 < reached[end].get(piece, (n + 1,))[0]:
-                            reached[end][piece] = (cost + 1, at, last)
-            if text[at] not in ids:  # written as bytes, next to which nothing merges
-                last = min(reached[at], key=lambda p: reached[at][p][0])
-                reached[at + 1][""] = (reached[at][last][0] + 1, at, last)
-        path, at, last = [], n, min(reached[n], key=lambda p: reached[n][p][0])
-        while at:
-            _, start, before = reached[at][last]
-            if last:
-                path.append(ids[last])
+                if (end, piece) not in dead and follows(last, piece):
+                    step = end, piece
+            if step is None:
+                dead.add(path.pop())
+                ways.pop()
+            else:
+                path.append(step)
+                ways.append(self._ends(text, step[0]) if step[0] < n else [])
+        written: list[int] = []
+        for (start, _), (end, piece) in zip(path, path[1:]):
+            if piece:
+                written.append(ids[piece])
             else:
-                path += [self.bytes.get(b, self.unknown) for b in reversed(text[start:at].encode("utf-8", "replace"))]
-            at, last = start, before
-        return tuple(reversed(path))
+                written += [self.bytes.get(b, self.unknown) for b in text[start:end].encode("utf-8", "replace")]
+        return tuple(written)
 
     def _stretch(self, text: str) -> tuple[int, ...]:
         found = self.known.get(text)
