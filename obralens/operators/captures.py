@@ -42,7 +42,7 @@ _INDEX_FILE = r"^incc_(\d{4})_(0[1-9]|1[0-2])\.pdf$"
 
 def catalogue_raw_documents(captures: DataFrame) -> DataFrame:
     """Captures whose file name names a bulletin, with the publisher and month it names."""
-    name = F.regexp_extract(F.regexp_extract("url", r"([^/]*)$", 1), r"^([^?]*)", 1)
+    name = F.regexp_extract(F.regexp_extract("url", r"^([^?]*)", 1), r"([^/]*)$", 1)
     state = name.rlike(_STATE_FILE)
     index = name.rlike(_INDEX_FILE)
     sid = F.when(state, F.upper(F.regexp_extract(name, _STATE_FILE, 1))).when(index, F.lit("BR"))

@@ -16,7 +16,6 @@ from obralens.functions.months import previous_month
 
 # The national index is not part of latest mode.
 LATEST_EXCLUDED = "BR"
-_ALL = "*"
 
 
 def reference_period(requests: DataFrame) -> DataFrame:
@@ -46,20 +45,16 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     return _resolved(requests).select("run_id", "mode", "target_month", "target_year", "valid", "requested")
 
 
-def _publisher_keys(publishers: DataFrame) -> DataFrame:
-    """Each publisher under its own code and under the wildcard that selects all."""
-    pubs = publishers.select("source_id", "source_ord")
-    return pubs.withColumn("_k", F.col("source_id")).unionByName(pubs.withColumn("_k", F.lit(_ALL)))
-
-
 def select_sources(requests: DataFrame, publishers: DataFrame) -> DataFrame:
     """(run, publisher) pairs each run works on, with the publisher's registry order."""
     runs = _resolved(requests).filter(F.col("valid"))
-    codes = F.when(F.coalesce(F.size("requested"), F.lit(0)) <= 0, F.array(F.lit(_ALL))).otherwise(
-        F.col("requested"))
-    wanted = runs.select("run_id", "mode", F.explode(F.array_distinct(codes)).alias("_k"))
-    keyed = _publisher_keys(publishers)
-    picked = wanted.join(keyed, "_k").filter(~((F.col("mode") == "latest") & (F.col("source_id") == LATEST_EXCLUDED)))
+    all_of_them = F.coalesce(F.size("requested"), F.lit(0)) <= 0
+    # A run without a list asks for every registered code, so both kinds of run meet publishers by code.
+    registry = publishers.agg(F.collect_set("source_id").alias("_registered"))
+    codes = F.when(all_of_them, F.col("_registered")).otherwise(F.col("requested"))
+    wanted = runs.join(F.broadcast(registry)).select("run_id", "mode", F.explode(F.array_distinct(codes)).alias("source_id"))
+    picked = wanted.join(publishers.select("source_id", "source_ord"), "source_id").filter(
+        ~((F.col("mode") == "latest") & (F.col("source_id") == LATEST_EXCLUDED)))
     return picked.select("run_id", "source_id", "source_ord")
 
 

@@ -109,7 +109,7 @@ def pick_text_container(nodes: DataFrame, mode: str = "diagnosis") -> DataFrame:
     selectors = DIAGNOSIS_SELECTORS if mode == "diagnosis" else DISCOVERY_SELECTORS
     min_chars = DIAGNOSIS_MIN_CHARS if mode == "diagnosis" else DISCOVERY_MIN_CHARS
     names = F.array(*[F.lit(f"{k}:{v}") for k, v in selectors])
-    per_sel = nodes.select("capture_id", "node_id", "text", F.explode(_selector_hits(selectors)).alias("sel"))
+    per_sel = nodes.filter("visible").select("capture_id", "node_id", F.col("reader_text").alias("text"), F.explode(_selector_hits(selectors)).alias("sel"))
     first = per_sel.groupBy("capture_id", "sel").agg(
         F.min("node_id").alias("node_id"), F.min_by("text", "node_id").alias("text"))
     first = first.withColumn("n_chars", F.length(trim_space("text")))
@@ -125,11 +125,11 @@ def pick_text_container(nodes: DataFrame, mode: str = "diagnosis") -> DataFrame:
 
 
 def label_nodes(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per page: the first listed label found, and its first deepest element.
+    """Per page: the first listed label that is visible, and its first deepest element.
 
     ``labels`` has (capture_id, label_ord, label).
     """
-    n = nodes.select("capture_id", "node_id", "end_id", "text")
+    n = nodes.filter("visible").select("capture_id", "node_id", "end_id", "text")
     hits = n.join(labels, "capture_id").filter(F.col("text").contains(F.col("label")))
     firsts = first_deepest(hits, ["capture_id", "label_ord"])
     best = firsts.groupBy("capture_id").agg(F.min("label_ord").alias("label_ord"))
@@ -175,17 +175,19 @@ def enclosing_container(nodes: DataFrame, labels: DataFrame, classes: DataFrame)
     info = nodes.select("capture_id", F.col("node_id").alias("container_node_id"),
                         F.col("end_id").alias("container_end_id"), F.col("tag").alias("container_tag"),
                         F.col("attrs").getItem("class").alias("container_class"),
-                        F.col("text").alias("container_text"))
+                        F.col("reader_text").alias("container_text"))
     return out.join(info, ["capture_id", "container_node_id"], "left")
 
 
 def card_value(nodes: DataFrame, containers: DataFrame, text_first: DataFrame) -> DataFrame:
     """Price of the card holding the label, with page-wide and card-text fallbacks.
 
+    Only what a reader sees counts, and a page without the label has no value.
     ``containers`` comes from :func:`enclosing_container`; ``text_first`` has
     (capture_id, text_first) choosing whether the card text is searched first.
     """
-    prices = nodes.filter(F.col("text").rlike(PRICE_ELEMENT)).select("capture_id", "node_id", "end_id", "text")
+    prices = nodes.filter(F.col("visible") & F.col("reader_text").rlike(PRICE_ELEMENT)).select(
+        "capture_id", "node_id", "end_id", F.regexp_extract("reader_text", PRICE_ELEMENT, 0).alias("text"))
     in_card = prices.join(containers.select("capture_id", "container_node_id", "container_end_id"), "capture_id") \
         .filter((F.col("node_id") > F.col("container_node_id")) & (F.col("node_id") <= F.col("container_end_id")))
     card_el = first_deepest(in_card, ["capture_id"]).select(
@@ -194,7 +196,7 @@ def card_value(nodes: DataFrame, containers: DataFrame, text_first: DataFrame) -
         "capture_id", read_brl(trim_space("text")).alias("page_element"))
     card_txt = containers.select("capture_id", read_brl(
         F.regexp_extract(F.col("container_text"), PRICE_IN_TEXT, 1)).alias("card_text"))
-    pages = nodes.select("capture_id").distinct()
+    pages = containers.select("capture_id").distinct()
     both = (pages.join(card_el, "capture_id", "left").join(page_el, "capture_id", "left")
             .join(card_txt, "capture_id", "left").join(text_first, "capture_id", "left"))
     tf = F.coalesce(F.col("text_first"), F.lit(False))
@@ -295,9 +297,10 @@ def ranked_link(nodes: DataFrame, markers: DataFrame) -> DataFrame:
                    ["capture_id", "_c"])
     inside = n.join(box, "capture_id").filter(
         (F.col("node_id") > F.col("_c")) & (F.col("node_id") <= F.col("_c_end")) & F.col("href").isNotNull())
-    prio = (F.when(F.col("text").contains("Download"), 7).when(F.col("text").contains("Baixar"), 8)
+    prio = (F.when(F.lower("text").contains("download"), 7).when(F.lower("text").contains("baixar"), 8)
             .when(F.lower("href").contains(".pdf"), 9).when(F.col("has_download"), 10)
-            .when(F.col("tag") == "button", 11).otherwise(12))
+            .when(F.col("tag") == "button", 11))
+    inside = inside.filter(prio.isNotNull())
     cands.append(inside.select("capture_id", "period", "base_url", "node_id", "href", prio.cast("double").alias("priority")))
     allc = cands[0].withColumn("priority", F.col("priority").cast("double"))
     for c in cands[1:]:
@@ -357,7 +360,7 @@ def period_link(nodes: DataFrame, checks: DataFrame, card_class: str = "box-bole
     by_name = named.groupBy("capture_id", "period").agg(
         F.min_by(F.struct("node_id", "href", "base_url"), "node_id").alias("_n"))
     cards = nodes.filter(has_class(card_class)).join(checks, "capture_id").filter(
-        F.regexp_like(F.col("text"), F.concat(F.lit("(?iU)"), month_name(F.month("period")))))
+        F.regexp_like(F.col("reader_text"), F.concat(F.lit(r"(?iU)\b"), month_name(F.month("period")), F.lit(r"\b"))))
     last_card = cards.groupBy("capture_id", "period").agg(F.max("node_id").alias("_c"))
     last_card = last_card.join(nodes.select("capture_id", F.col("node_id").alias("_c"), F.col("end_id").alias("_c_end")),
                                ["capture_id", "_c"])

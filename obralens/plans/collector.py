@@ -68,6 +68,13 @@ def _period_checked() -> F.Column:
     return ~no_year
 
 
+def _no_value_reason(otherwise: str) -> F.Column:
+    """Why a capture has no value: a failed fetch, an error answer, or what ``otherwise`` says."""
+    return (F.when(fetch_failed(), F.lit("fetch_error"))
+            .when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+            .otherwise(F.lit(otherwise)))
+
+
 def value_bearing(caps: DataFrame) -> DataFrame:
     """Captures that can carry a value: pages of page publishers, documents of the others."""
     looks_like_doc = F.lower("url").contains(".pdf") | (F.col("availability_rule") == "document_response")
@@ -165,17 +172,20 @@ def extracted_values(spark: SparkSession, t: Tables, only: DataFrame | None = No
                   .unionByName(_page_values(spark, t, caps)))
     best = materialize(_best_value(caps, candidates))
     out = caps.join(best, "capture_id", "left")
-    reason = (F.when(F.col("value").isNotNull(), F.lit(None))
-              .when(fetch_failed(), F.lit("fetch_error"))
-              .when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
-              .otherwise(F.lit("no_value")))
+    reason = F.when(F.col("value").isNull(), _no_value_reason("no_value"))
     return out.select("capture_id", "run_id", "source_id", F.col("doc_period").alias("period"), "fetched_at",
                       "series", "unit", "value", "strategy", reason.alias("reason"))
 
 
 def extract_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route each capture to its publisher's strategies; first that yields, else why none did."""
-    return extracted_values(spark, Tables(spark, tables_dir)).drop("fetched_at")
+    """Every capture with the value of its publisher's first strategy that yields, else the reason why none did."""
+    t = Tables(spark, tables_dir)
+    found = extracted_values(spark, t).drop("fetched_at")
+    others = _captures(t).join(found.select("capture_id"), "capture_id", "left_anti")
+    return found.unionByName(others.select(
+        "capture_id", "run_id", "source_id", F.col("doc_period").alias("period"), "series", "unit",
+        F.lit(None).cast(found.schema["value"].dataType).alias("value"), F.lit(None).cast("string").alias("strategy"),
+        _no_value_reason("not_a_value_page").alias("reason")))
 
 
 # --------------------------------------------------------------------------- availability evidence

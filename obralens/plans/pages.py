@@ -14,6 +14,7 @@ from obralens.operators import pages as text_pages
 from obralens.operators import structure
 from obralens.session import checkpoint_root
 from obralens.sources.html_nodes import html_to_nodes as parse_nodes
+from obralens.sources.html_nodes import page_text_lines as reader_lines
 from obralens.sources.tables import Tables
 
 
@@ -23,15 +24,25 @@ def page_nodes(spark: SparkSession, captures: DataFrame) -> DataFrame:
     return parse_nodes(captures).checkpoint(eager=True)
 
 
-def month_checks(t: Tables) -> DataFrame:
-    """Page captures of a requested month with their publisher's availability rules."""
+def page_checks(t: Tables) -> DataFrame:
+    """All page captures with their publisher's availability rules."""
     pubs = t.publishers.select("source_id", "availability_rule", "marker_template", "link_rule",
                                            "base_url", "labels", "container_classes", "value_rules")
-    caps = t.captures.filter(F.col("html").isNotNull() & F.col("period").isNotNull()).select(
+    caps = t.captures.filter(F.col("html").isNotNull()).select(
         "capture_id", "run_id", "source_id", "period", "url", "fetched_at")
     return caps.join(pubs, "source_id")
 
 
+def month_checks(t: Tables) -> DataFrame:
+    """Page captures of a requested month with their publisher's availability rules."""
+    return page_checks(t).filter(F.col("period").isNotNull())
+
+
+def page_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of every captured page as a reader sees it, line by line."""
+    return reader_lines(Tables(spark, tables_dir).captures)
+
+
 def html_to_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Element table of every captured page (tag, attributes, text, depth, visibility, intervals)."""
     nodes = parse_nodes(Tables(spark, tables_dir).captures)
@@ -62,7 +73,7 @@ def _label_rows(checks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _containers(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    checks = month_checks(t).filter(F.size("container_classes") > 0)
+    checks = page_checks(t).filter(F.size("container_classes") > 0)
     nodes = page_nodes(spark, t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
     labels, classes = _label_rows(checks)
     return checks, nodes, structure.enclosing_container(nodes, labels, classes)

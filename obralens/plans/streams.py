@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obralens.session import new_output_dir
+from obralens.sources.tables import stream_path
 from obralens.streaming.health import run_fetch_health
 from obralens.streaming.upsert import read_batch_summary, read_compiled, run_incremental_upsert
 
@@ -16,7 +17,7 @@ from obralens.streaming.upsert import read_batch_summary, read_compiled, run_inc
 def incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold all scraped values through the stream and return the compiled table it wrote."""
     root = new_output_dir(spark, "upsert")
-    run_incremental_upsert(spark, tables_dir, root, file_pattern="scraped_values.parquet")
+    run_incremental_upsert(spark, stream_path(tables_dir, "scraped_values"), root)
     return read_compiled(spark, root).select(
         "source_id", "ref_month", "ref_year", "series", "value", "unit", "extracted_at", "batch_seq", "row_seq")
 
@@ -24,10 +25,10 @@ def incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival batch, the summary rows the stream recorded."""
     root = new_output_dir(spark, "upsert")
-    run_incremental_upsert(spark, tables_dir, root, file_pattern="scraped_values.parquet")
+    run_incremental_upsert(spark, stream_path(tables_dir, "scraped_values"), root)
     return read_batch_summary(spark, root)
 
 
 def fetch_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch health per publisher and fetch month, computed by the streaming aggregation."""
-    return run_fetch_health(spark, tables_dir, new_output_dir(spark, "fetch-health"), file_pattern="captures.parquet")
+    return run_fetch_health(spark, stream_path(tables_dir, "captures"), new_output_dir(spark, "fetch-health"))

@@ -10,7 +10,9 @@ Tokenising runs in Python workers through ``mapInArrow`` with the standard
 library's HTML parser, one page at a time; everything after it is Spark.
 Script and style text is dropped.  A node is hidden when it or an ancestor
 has the ``hidden`` attribute or an inline ``display:none`` or
-``visibility:hidden`` style.
+``visibility:hidden`` style.  ``text`` joins all text of an element as it
+stands in the markup; ``reader_text`` is what a reader sees of it: visible
+parts only, with a line break between blocks and a blank between table cells.
 """
 
 from __future__ import annotations
@@ -26,21 +28,33 @@ from obralens.session import make_importable
 
 NODE_SCHEMA = (
     "capture_id bigint, node_id int, end_id int, parent_id int, depth int, tag string, "
-    "attrs map<string,string>, own_text string, text string, visible boolean"
+    "attrs map<string,string>, own_text string, text string, reader_text string, visible boolean"
 )
 
 _ARROW_SCHEMA = pa.schema([
     ("capture_id", pa.int64()), ("node_id", pa.int32()), ("end_id", pa.int32()),
     ("parent_id", pa.int32()), ("depth", pa.int32()), ("tag", pa.string()),
     ("attrs", pa.map_(pa.string(), pa.string())), ("own_text", pa.string()),
-    ("text", pa.string()), ("visible", pa.bool_()),
+    ("text", pa.string()), ("reader_text", pa.string()), ("visible", pa.bool_()),
 ])
 
 # Elements that never have content, so they close themselves.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "source", "track", "wbr"}
+# A batch of elements ends with the page that reaches this many.
+NODES_PER_BATCH = 20_000
 # Elements whose text is not page text.
 SKIPPED_TEXT = {"script", "style"}
+# Elements that a reader never sees, and those that part neither lines nor words.
+UNSEEN = {"head", "script", "style", "template", "noscript"}
+INLINE = {"a", "abbr", "b", "button", "cite", "code", "em", "font", "i", "img", "input", "label", "mark", "small", "span",
+          "strong", "sub", "sup", "time", "u"}
+CELLS = {"td", "th"}
+# What an element's start ends if it is still open: the open elements, and those whose borders hold it back.
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol"}), "td": (CELLS, {"tr", "table"}), "th": (CELLS, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+} | {tag: ({"p"}, {"td", "th", "li", "div", "button", "table"}) for tag in (
+    "p", "div", "ul", "ol", "table", "section", "article", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "form", "header", "footer")}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -50,6 +64,7 @@ class _TreeBuilder(HTMLParser):
         self.nodes: list[dict] = []
         self.stack: list[dict] = []
         self.texts: list[str] = []
+        self.shown: list[str] = []
 
     def _open(self, tag: str, attrs) -> dict:
         parent = self.stack[-1] if self.stack else None
@@ -60,16 +75,39 @@ class _TreeBuilder(HTMLParser):
             "depth": len(self.stack), "tag": tag, "attrs": a, "own": [],
             "hidden": hides or (parent["hidden"] if parent else False),
             "skip": tag in SKIPPED_TEXT or (parent["skip"] if parent else False),
+            "unseen": hides or tag in UNSEEN or (parent["unseen"] if parent else False),
             "text_from": len(self.texts), "text_to": None, "end": None,
         }
+        self._part(node)
+        node["shown_from"] = len(self.shown)
         self.nodes.append(node)
         return node
 
     def _close(self, node: dict) -> None:
         node["end"] = len(self.nodes) - 1
         node["text_to"] = len(self.texts)
+        node["shown_to"] = len(self.shown)
+        self._part(node)
+
+    def _part(self, node: dict) -> None:
+        """What parts a seen element from the text before and after it."""
+        if not node["unseen"] and node["tag"] not in INLINE:
+            self.shown.append(" " if node["tag"] in CELLS else "\n")
+
+    def reader_text(self, start: int = 0, stop: int | None = None) -> str:
+        """Lines of seen text, each trimmed and with single blanks, without empty ones."""
+        lines = ("".join(self.shown[start:stop])).split("\n")
+        return "\n".join(line for line in (" ".join(line.split()) for line in lines) if line)
 
     def handle_starttag(self, tag, attrs):
+        ended, borders = IMPLIED_ENDS.get(tag, ((), ()))
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i]["tag"] in ended:
+                while len(self.stack) > i:
+                    self._close(self.stack.pop())
+                break
+            if self.stack[i]["tag"] in borders:
+                break
         node = self._open(tag, attrs)
         if tag in VOID_TAGS:
             self._close(node)
@@ -87,6 +125,8 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if not (self.stack and self.stack[-1]["unseen"]):
+            self.shown.append(" ".join(f"|{data}|".split())[1:-1])
         if self.stack and not self.stack[-1]["skip"]:
             self.stack[-1]["own"].append(data)
             self.texts.append(data)
@@ -105,6 +145,26 @@ def parse_page(html: str) -> list[dict]:
     return builder.finish()
 
 
+def _pages_to_lines(batches):
+    for batch in batches:
+        for cid, html in zip(batch.column("capture_id").to_pylist(), batch.column("html")):
+            builder = _TreeBuilder()
+            builder.feed(html.as_py())
+            builder.finish()
+            lines = builder.reader_text().split("\n")
+            if lines != [""]:
+                yield pa.RecordBatch.from_pydict({
+                    "capture_id": pa.array([cid] * len(lines), pa.int64()),
+                    "line_no": pa.array(range(1, len(lines) + 1), pa.int32()), "text": lines})
+
+
+def page_text_lines(captures: DataFrame) -> DataFrame:
+    """One row per line of text that a reader of each captured page sees."""
+    make_importable(captures.sparkSession)
+    pages = captures.filter(F.col("html").isNotNull()).select("capture_id", "html")
+    return pages.mapInArrow(_pages_to_lines, "capture_id bigint, line_no int, text string")
+
+
 def _pages_to_nodes(batches):
     for batch in batches:
         cols = {name: [] for name in _ARROW_SCHEMA.names}
@@ -127,7 +187,11 @@ def _pages_to_nodes(batches):
                 cols["attrs"].append(list(n["attrs"].items()))
                 cols["own_text"].append("".join(n["own"]))
                 cols["text"].append("".join(texts[n["text_from"]:n["text_to"]]))
+                cols["reader_text"].append("" if n["unseen"] else builder.reader_text(n["shown_from"], n["shown_to"]))
                 cols["visible"].append(not n["hidden"])
+            if len(cols["node_id"]) >= NODES_PER_BATCH:
+                yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+                cols = {name: [] for name in _ARROW_SCHEMA.names}
         yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
 

@@ -55,6 +55,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A pattern that only this table matches: file streams take single files by pattern alone, and folders too."""
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table from a folder of ``<name>.parquet`` tables."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

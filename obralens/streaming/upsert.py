@@ -3,11 +3,13 @@
 Scraped values arrive as files.  Each micro-batch is handled by
 ``foreachBatch``:
 
-1. records are validated; rejected ones are quarantined with their reasons;
-2. the entries of valid records are appended to an arrivals log, one folder
-   per epoch, partitioned by period;
-3. a summary row per arrival batch is recorded;
-4. every period the epoch touched is rebuilt from the arrivals log (keep the
+1. its rows are added to the arrivals log, one folder per epoch;
+2. every record it touches is judged again over all its rows in the log, so a
+   bad entry rejects its record whichever epoch brings it, and rejected
+   records are quarantined with their reasons;
+3. the summary of every arrival batch it touches is computed again from the
+   log and recorded under the epoch;
+4. every period of the touched records is rebuilt from the log (keep the
    greatest (batch_seq, row_seq) per key) and replaced in the compiled table
    with dynamic partition overwrite; other periods are not rewritten.
 
@@ -23,16 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obralens.functions.months import safe_period
 from obralens.operators import merge, records
 from obralens.sources.tables import SCHEMAS
 
-# Above this many touched periods in one epoch, periods are matched by a join instead of a list.
-MAX_LISTED_PERIODS = 2000
-
-ARRIVAL_COLUMNS = ["source_id", "ref_month", "ref_year", "series", "value", "unit", "extracted_at",
-                   "batch_seq", "row_seq", "record_id", "entry_ord", "period"]
-
-
 class UpsertPaths:
     """Folder layout of one incremental upsert target."""
 
@@ -46,15 +42,10 @@ class UpsertPaths:
         self.compiled = f"{root}/compiled"
 
 
-_ARRIVALS_SCHEMA = T.StructType([
-    T.StructField("source_id", T.StringType()), T.StructField("ref_month", T.IntegerType()),
-    T.StructField("ref_year", T.IntegerType()), T.StructField("series", T.StringType()),
-    T.StructField("value", T.DecimalType(18, 4)), T.StructField("unit", T.StringType()),
-    T.StructField("extracted_at", T.TimestampNTZType()), T.StructField("batch_seq", T.LongType()),
-    T.StructField("row_seq", T.LongType()), T.StructField("record_id", T.LongType()),
-    T.StructField("entry_ord", T.IntegerType()), T.StructField("epoch", T.LongType()),
-    T.StructField("period", T.DateType()),
-])
+_ARRIVALS_SCHEMA = T.StructType([*SCHEMAS["scraped_values"].fields, T.StructField("epoch", T.LongType())])
+
+_SUMMARY_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in (
+    "batch_seq", "n_records", "n_valid", "n_rejected", "n_rows", "epoch")])
 
 _COMPILED_SCHEMA = T.StructType([
     T.StructField("source_id", T.StringType()), T.StructField("ref_month", T.IntegerType()),
@@ -68,38 +59,27 @@ _COMPILED_SCHEMA = T.StructType([
 def _fold_batch(paths: UpsertPaths):
     def fold(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            checks = records.record_checks(batch)
-            rejected = checks.filter(~F.col("valid")).select(
-                F.lit("scraped_values").alias("origin"), "record_id", "batch_seq", "raw", "reasons")
-            rejected.write.mode("overwrite").parquet(f"{paths.rejects}/epoch={epoch_id}")
-
-            records.batch_summary(batch).withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode(
-                "overwrite").parquet(f"{paths.summary}/epoch={epoch_id}")
-
-            flat = records.flatten_values(batch).select(*ARRIVAL_COLUMNS)
-            flat.write.mode("overwrite").partitionBy("period").parquet(f"{paths.arrivals}/epoch={epoch_id}")
-
-            touched = spark.read.schema(_ARRIVALS_SCHEMA).parquet(f"{paths.arrivals}/epoch={epoch_id}") \
-                .select("period").distinct()
-            # Valid periods are calendar months from 2000 on, so the touched list is small
-            # whatever the data volume; a literal list lets the scan prune period folders.
-            periods = [r.period for r in touched.limit(MAX_LISTED_PERIODS + 1).collect()]
-            if not periods:
-                return
-            log = spark.read.schema(_ARRIVALS_SCHEMA).option("basePath", paths.arrivals).parquet(paths.arrivals)
-            if len(periods) <= MAX_LISTED_PERIODS:
-                history = log.filter(F.col("period").isin(periods))
-            else:
-                history = log.join(touched, "period", "left_semi")
-            rebuilt = merge.keep_last(
-                history, ["batch_seq", "row_seq"], ["value", "unit", "extracted_at", "batch_seq", "row_seq"]
-            ).withColumn("period", F.make_date("ref_year", "ref_month", F.lit(1)))
-            (rebuilt.repartition("period").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(paths.compiled))
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").parquet(f"{paths.arrivals}/epoch={epoch_id}")
+        log = spark.read.schema(_ARRIVALS_SCHEMA).option("basePath", paths.arrivals).parquet(
+            paths.arrivals).filter(F.col("epoch") <= epoch_id).drop("epoch")
+        new = spark.read.schema(SCHEMAS["scraped_values"]).parquet(f"{paths.arrivals}/epoch={epoch_id}")
+
+        records_now = log.join(new.select("record_id").distinct(), "record_id", "left_semi")
+        records.rejected_records(records_now).write.mode("overwrite").parquet(f"{paths.rejects}/epoch={epoch_id}")
+        batches_now = log.join(new.select("batch_seq").distinct(), "batch_seq", "left_semi")
+        records.batch_summary(batches_now).write.mode("overwrite").parquet(f"{paths.summary}/epoch={epoch_id}")
+
+        # A record may have lost its place in a period, so all periods that its rows name are rebuilt,
+        # from whole records.  An empty row marks a rebuilt period, which replaces one that has no value left.
+        months = ["ref_year", "ref_month"]
+        touched = records_now.select(*months).distinct()
+        members = log.join(touched, months, "left_semi").select("record_id").distinct()
+        flat = records.flatten_values(log.join(members, "record_id", "left_semi")).join(touched, months, "left_semi")
+        rebuilt = merge.keep_last(flat, ["batch_seq", "row_seq"], ["value", "unit", "extracted_at", "batch_seq", "row_seq"])
+        marked = rebuilt.unionByName(touched, allowMissingColumns=True).withColumn(
+            "period", safe_period("ref_year", "ref_month"))
+        (marked.repartition("period").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(paths.compiled))
 
     return fold
 
@@ -136,21 +116,16 @@ def run_incremental_upsert(spark: SparkSession, source: str, target_root: str,
 
 
 def read_compiled(spark: SparkSession, target_root: str) -> DataFrame:
-    """The compiled table as the stream left it."""
-    return spark.read.schema(_COMPILED_SCHEMA).parquet(UpsertPaths(target_root).compiled)
+    """The compiled table as the stream left it; no rows when no record was valid."""
+    return spark.read.schema(_COMPILED_SCHEMA).parquet(UpsertPaths(target_root).compiled).filter("row_seq is not null")
 
 
 def read_batch_summary(spark: SparkSession, target_root: str) -> DataFrame:
-    """Per arrival batch, as recorded by the stream; a batch seen in several epochs counts once."""
-    schema = T.StructType([
-        T.StructField("batch_seq", T.LongType()), T.StructField("n_records", T.LongType()),
-        T.StructField("n_valid", T.LongType()), T.StructField("n_rejected", T.LongType()),
-        T.StructField("n_rows", T.LongType()), T.StructField("epoch", T.LongType()),
-    ])
-    s = spark.read.schema(schema).parquet(UpsertPaths(target_root).summary)
-    return s.groupBy("batch_seq").agg(
-        F.max("n_records").alias("n_records"), F.max("n_valid").alias("n_valid"),
-        F.max("n_rejected").alias("n_rejected"), F.max("n_rows").alias("n_rows"))
+    """Per arrival batch, its summary as of the last epoch that brought rows of it."""
+    s = spark.read.schema(_SUMMARY_SCHEMA).parquet(UpsertPaths(target_root).summary)
+    counts = ["n_records", "n_valid", "n_rejected", "n_rows"]
+    return s.groupBy("batch_seq").agg(F.max_by(F.struct(*counts), "epoch").alias("last")).select(
+        "batch_seq", *[f"last.{c}" for c in counts])
 
 
 def read_rejects(spark: SparkSession, target_root: str) -> DataFrame:

@@ -40,3 +40,33 @@ def test_stream_equals_batch_with_restart_and_replay(spark):
     assert sorted(got.collect()) == sorted(want.collect())
     summary = {r.batch_seq: (r.n_records, r.n_valid, r.n_rejected, r.n_rows) for r in read_batch_summary(spark, target).collect()}
     assert summary == {1: (12, 12, 0, 12), 2: (7, 6, 1, 6)}
+
+
+def test_a_record_and_a_batch_split_over_two_epochs_equal_the_batch_result(spark):
+    landing, target = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="target-")
+    good = [(1, 1, 7, 0, "SC", 1, 2025, "R8-N", "3.000,00", None, T0, "card"),
+            (1, 2, 8, 0, "SC", 2, 2025, "R8-N", "3.100,00", None, T0, "card")]
+    bad = [(1, 3, 7, 1, "SC", 1, 2025, "R16-N", "abc", None, T0, "card")]
+    for rows in (good, bad):
+        land(spark, landing, rows)
+        run_incremental_upsert(spark, landing, target)
+    assert [(r.ref_month, r.row_seq) for r in read_compiled(spark, target).collect()] == [(2, 2)]
+    assert [tuple(r) for r in read_batch_summary(spark, target).collect()] == [(1, 2, 1, 1, 1)]
+
+
+def test_no_valid_record_gives_an_empty_table(spark):
+    landing, target = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="target-")
+    land(spark, landing, [(1, 1, 1, 0, "SC", 13, 2025, "R8-N", "abc", None, T0, "card")])
+    run_incremental_upsert(spark, landing, target)
+    assert read_compiled(spark, target).count() == 0
+
+
+def test_streams_read_tables_that_are_files_or_folders(spark, data_dir):
+    from obralens.plans import streams
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("scraped_values", "captures"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.incremental_upsert, streams.fetch_health_stream):
+        one, other = (sorted(map(str, job(spark, d).collect())) for d in (f"{data_dir}/sf0.001", folder))
+        assert one == other and one
