@@ -48,12 +48,14 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 def select_sources(requests: DataFrame, publishers: DataFrame) -> DataFrame:
     """(run, publisher) pairs each run works on, with the publisher's registry order."""
     runs = _resolved(requests).filter(F.col("valid"))
-    all_of_them = F.coalesce(F.size("requested"), F.lit(0)) <= 0
-    # A run without a list asks for every registered code, so both kinds of run meet publishers by code.
-    registry = publishers.agg(F.collect_set("source_id").alias("_registered"))
-    codes = F.when(all_of_them, F.col("_registered")).otherwise(F.col("requested"))
-    wanted = runs.join(F.broadcast(registry)).select("run_id", "mode", F.explode(F.array_distinct(codes)).alias("source_id"))
-    picked = wanted.join(publishers.select("source_id", "source_ord"), "source_id").filter(
+    # A run without a list meets every publisher under 'all', any other run meets them by code.
+    every = F.coalesce(F.size("requested"), F.lit(0)) <= 0
+    codes = F.when(every, F.array(F.lit(""))).otherwise(F.col("requested"))
+    wanted = runs.select("run_id", "mode", every.alias("all"), F.explode(F.array_distinct(codes)).alias("code"))
+    pubs = publishers.select("source_id", "source_ord")
+    keyed = pubs.select("*", F.lit(False).alias("all"), F.col("source_id").alias("code")).unionByName(
+        pubs.select("*", F.lit(True).alias("all"), F.lit("").alias("code")))
+    picked = wanted.join(keyed, ["all", "code"]).filter(
         ~((F.col("mode") == "latest") & (F.col("source_id") == LATEST_EXCLUDED)))
     return picked.select("run_id", "source_id", "source_ord")
 

@@ -272,9 +272,15 @@ def _new_rows(audit: DataFrame, t: Tables) -> DataFrame:
 
 
 def compile_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The compiled table after every month-mode run: earlier rows, then run results, last per key."""
+    """The compiled table after every month-mode run: earlier rows, then run results, last per key.
+
+    The runs' summaries are written beside it, under ``run-summaries`` in the checkpoint folder.
+    """
     t = Tables(spark, tables_dir)
-    new = _new_rows(audited_targets(spark, t), t)
+    audit = materialize(audited_targets(spark, t))
+    runs = _summaries(run_reports(t, audit.select(*STATUS_COLUMNS))).filter(F.col("mode") == "month")
+    runs.write.mode("overwrite").parquet(new_output_dir(spark, "run-summaries"))
+    new = _new_rows(audit, t)
     existing = compiled_rows(t.compiled_files).select(
         *merge.KEY, "value", "unit", "extracted_at", F.lit(None).cast("boolean").alias("period_verified"),
         F.struct(F.lit(0).alias("src"), F.col("modified_at").alias("t"), F.col("file_id").alias("a"),
@@ -344,7 +350,7 @@ def latest_results(spark: SparkSession, t: Tables) -> DataFrame:
                          F.col("period_checked").alias("period_verified")))
     best = vals.groupBy("run_id", "source_id").agg(F.min_by(
         F.struct("value", "strategy", "fetched_at", "period_verified"), "fetched_at").alias("_v"))
-    pubs = t.publishers.select("source_id", "series")
+    pubs = t.publishers.select("source_id", "series", "unit")
     known = found.join(best, ["run_id", "source_id"], "left").join(pubs, "source_id")
     ok = F.coalesce(F.col("_v.value") > 0, F.lit(False))
     status = F.when(F.col("latest_period").isNull() | ~ok, F.lit(FAILED)).otherwise(F.lit(SUCCESS))
@@ -353,13 +359,13 @@ def latest_results(spark: SparkSession, t: Tables) -> DataFrame:
     known_rows = known.select(
         "run_id", F.col("source_id").alias("estado"), "source_ord", status.alias("status"),
         F.when(ok, F.month("latest_period")).alias("ref_month"), F.when(ok, F.year("latest_period")).alias("ref_year"),
-        F.when(ok, F.col("series")).alias("series"), F.when(ok, F.col("_v.value").cast("double")).alias("value"),
+        F.when(ok, F.col("series")).alias("series"), F.when(ok, F.col("unit")).alias("unit"), F.when(ok, F.col("_v.value").cast("double")).alias("value"),
         F.when(ok, F.col("_v.fetched_at")).alias("extracted_at"), message.alias("message"),
         F.when(ok, F.col("_v.period_verified")).alias("period_verified"))
     unknown = requests.unknown_sources(t.run_requests.filter(F.col("mode") == "latest"), t.publishers).select(
         "run_id", F.col("code").alias("estado"), F.lit(None).cast("int").alias("source_ord"), F.lit(ERROR).alias("status"),
         F.lit(None).cast("int").alias("ref_month"), F.lit(None).cast("int").alias("ref_year"),
-        F.lit(None).cast("string").alias("series"), F.lit(None).cast("double").alias("value"),
+        F.lit(None).cast("string").alias("series"), F.lit(None).cast("string").alias("unit"), F.lit(None).cast("double").alias("value"),
         F.lit(None).cast("timestamp_ntz").alias("extracted_at"), F.lit(UNKNOWN_SOURCE_MESSAGE).alias("message"),
         F.lit(None).cast("boolean").alias("period_verified"))
     out = known_rows.unionByName(unknown)
@@ -385,32 +391,40 @@ def latest_snapshot(results: DataFrame) -> DataFrame:
 
 
 def latest_from_every_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest mode end to end: per run and publisher the status, month and value, with the snapshot label."""
-    results = latest_results(spark, Tables(spark, tables_dir))
-    label = latest_snapshot(results).select("run_id", "snapshot_period").distinct()
+    """Latest mode end to end: per run and publisher the status, month and value, with the label of the snapshot written."""
+    results = materialize(latest_results(spark, Tables(spark, tables_dir)))
+    label = _written_snapshot(spark, results).select("run_id", "snapshot_period").distinct()
     return results.join(label, "run_id", "left")
 
 
 def write_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each run's successful latest results, sorted by publisher, under its snapshot period."""
-    snap = latest_snapshot(latest_results(spark, Tables(spark, tables_dir)))
+    return _written_snapshot(spark, latest_results(spark, Tables(spark, tables_dir)))
+
+
+def _written_snapshot(spark: SparkSession, results: DataFrame) -> DataFrame:
+    """The snapshot table written from latest results: one folder per period, runs told apart by ``run_id``."""
+    snap = latest_snapshot(results)
     out = new_output_dir(spark, "latest-snapshots")
     rows = snap.select("snapshot_period", "run_id", F.col("estado").alias("Estado"),
                        F.col("ref_month").alias("Mes_Referencia"), F.col("ref_year").alias("Ano_Referencia"),
-                       F.col("series").alias("Projeto"), F.col("value").alias("Valor"),
+                       F.col("series").alias("Projeto"), F.col("value").alias("Valor"), F.col("unit").alias("Unidade"),
                        F.date_format("extracted_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("Data_Extracao"))
-    (rows.repartition("snapshot_period", "run_id").sortWithinPartitions("snapshot_period", "run_id", "Estado")
-     .write.mode("overwrite").option("header", True).partitionBy("snapshot_period", "run_id").csv(out))
-    schema = ("Estado string, Mes_Referencia int, Ano_Referencia int, Projeto string, Valor double, "
-              "Data_Extracao string, snapshot_period date, run_id bigint")
+    (rows.repartition("snapshot_period").sortWithinPartitions("snapshot_period", "run_id", "Estado")
+     .write.mode("overwrite").option("header", True).partitionBy("snapshot_period").csv(out))
+    schema = ("run_id bigint, Estado string, Mes_Referencia int, Ano_Referencia int, Projeto string, Valor double, "
+              "Unidade string, Data_Extracao string, snapshot_period date")
     return spark.read.schema(schema).option("header", True).csv(out)
 
 
 # --------------------------------------------------------------------------- run reports
 
+STATUS_COLUMNS = ["run_id", "source_id", "source_ord", "status", "n_rows"]
+
+
 def run_statuses(spark: SparkSession, t: Tables) -> DataFrame:
     """(run, publisher, status, rows) of every run of either mode."""
-    month = audited_targets(spark, t).select("run_id", "source_id", "source_ord", "status", "n_rows")
+    month = audited_targets(spark, t).select(*STATUS_COLUMNS)
     latest = latest_results(spark, t).filter(F.col("status") != ERROR).select(
         "run_id", F.col("estado").alias("source_id"), "source_ord", "status",
         F.when(F.col("status") == SUCCESS, 1).otherwise(0).cast("long").alias("n_rows"))
@@ -422,8 +436,8 @@ def _ordered_codes(status: str) -> F.Column:
     return F.transform(picked, lambda e: e["source_id"])
 
 
-def run_reports(spark: SparkSession, t: Tables) -> DataFrame:
-    statuses = run_statuses(spark, t)
+def run_reports(t: Tables, statuses: DataFrame) -> DataFrame:
+    """Per run: its request, and publishers and rows counted by status."""
     per_run = statuses.groupBy("run_id").agg(
         F.array_sort(F.collect_list(F.struct("source_ord", "source_id", "status"))).alias("_s"),
         F.sum("n_rows").alias("new_rows"), F.count("*").alias("n_selected"),
@@ -448,7 +462,11 @@ def run_reports(spark: SparkSession, t: Tables) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: target, mode, publishers by status in registry order, new rows, duration, end time and JSON."""
-    r = run_reports(spark, Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return _summaries(run_reports(t, run_statuses(spark, t)))
+
+
+def _summaries(r: DataFrame) -> DataFrame:
     body = F.struct("target_month", "target_year", "mode", "auto_mode", "successful", "delayed", "failed",
                     "new_rows", "duration_seconds", F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"))
     return r.select("run_id", "target_month", "target_year", "mode", "auto_mode", "successful", "delayed", "failed",
@@ -457,7 +475,8 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade each run: 2 for nothing selected or only failures, 1 for rows with failures, else 0."""
-    r = run_reports(spark, Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    r = run_reports(t, run_statuses(spark, t))
     rows, failed, delayed = F.col("new_rows"), F.col("n_failed"), F.col("n_delayed")
     code = (F.when(F.col("n_selected") == 0, 2)
             .when((rows == 0) & (failed > 0) & (delayed == 0), 2)

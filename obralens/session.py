@@ -86,7 +86,7 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a writing job, under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if path.startswith("file:") or (path.startswith("/") and spark.sparkContext.master.startswith("local")):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
