@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from obralens.functions.amounts import (
     AMOUNT_PATTERN, INDEX_PATTERN, VALUE_TYPE, all_amounts, first_match, read_brl, read_index_number,
 )
-from obralens.functions.text import order_key, split_lines, trim_space, unicode_pattern
+from obralens.functions.text import order_key, split_lines, trim_space
 
 # Finish-standard section headings of sectioned bulletins (case-sensitive).
 NORMAL_HEADINGS = ["Padrão Normal", "Padrão  Normal"]

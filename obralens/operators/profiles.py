@@ -3,7 +3,7 @@
 Each publisher is one row of rules: how to tell the month is published, how to
 find the bulletin link and which value strategies to try, in order.  Adding a
 publisher is adding a row; a new strategy plugs in as a DataFrame function in
-``obralens.plans.extraction``.
+``obralens.plans.collector``.
 """
 
 from __future__ import annotations

@@ -8,7 +8,6 @@ fresh folder under the session's checkpoint root and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from obralens.functions.amounts import read_brl, salvage_brl
 from obralens.operators import merge, records, reports
