@@ -57,18 +57,23 @@ def _line_flags(words: DataFrame) -> DataFrame:
     ).withColumn("_copy", F.coalesce((prev_ord == F.col("word_ord")) & (prev_top == F.col("top")), F.lit(False)))
 
 
-def words_to_lines(words: DataFrame) -> DataFrame:
-    """Reading-order lines per page: line number, smallest top and the joined text.
+def words_on_lines(words: DataFrame) -> DataFrame:
+    """Words with the number of their reading-order line.
 
     Copies of a word sit next to each other in the page order, never start a
-    line, and are dropped when the line's words are gathered.
+    line, and are dropped.
     """
     w = Window.partitionBy("capture_id", "page_no").orderBy("top", "x0", "word_ord").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     lined = _line_flags(words).withColumn("line_no", F.sum("_new").over(w).cast("int"))
-    grouped = lined.groupBy("capture_id", "page_no", "line_no").agg(
+    return lined.filter(~F.col("_copy")).drop("_new", "_copy")
+
+
+def words_to_lines(words: DataFrame) -> DataFrame:
+    """Reading-order lines per page: line number, smallest top and the joined text."""
+    grouped = words_on_lines(words).groupBy("capture_id", "page_no", "line_no").agg(
         F.min("top").alias("top"),
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("x0", "word_ord", "text")))).alias("_w"),
+        F.array_sort(F.collect_list(F.struct("x0", "word_ord", "text"))).alias("_w"),
     )
     return grouped.select(
         "capture_id", "page_no", "line_no", "top",
@@ -109,7 +114,7 @@ def locate_headers(words: DataFrame) -> DataFrame:
                        & F.coalesce(e["o"] != F.col("_b.o"), F.lit(True))), 0)
     return with_b.withColumn("_a", a).select(
         "capture_id", F.col("_n.x0").alias("n_x0"), F.col("_n.x1").alias("n_x1"),
-        F.col("_n.top").alias("n_top"), F.col("_b.x1").alias("b_x1"), F.col("_a.x0").alias("a_x0"),
+        F.col("_n.top").alias("n_top"), F.col("_b.x0").alias("b_x0"), F.col("_b.x1").alias("b_x1"), F.col("_a.x0").alias("a_x0"),
         F.col("_a.top").alias("a_top"), F.col("_a.x1").alias("a_x1"), "page_width", "page_height",
     )
 

@@ -64,17 +64,17 @@ def _section_flag(text) -> F.Column:
     return F.when(on, F.lit(True)).when(off, F.lit(False))
 
 
-def tag_sections(lines: DataFrame) -> DataFrame:
-    """Carry the latest finish-standard heading down the lines and across pages.
+def carry_down(lines: DataFrame, mark: F.Column, name: str) -> DataFrame:
+    """Add the latest mark that is not null, down the lines and across pages.
 
     A segmented scan in two levels: within each page (a window per page),
     then across pages (a window over one summary row per page).  No window
     ever spans a whole long bulletin, so one huge document still spreads over
     many tasks.
     """
-    flagged = lines.withColumn("_flag", _section_flag(F.col("text")))
-    page_last = flagged.groupBy("capture_id", "page_no").agg(
-        F.max_by("_flag", F.when(F.col("_flag").isNotNull(), F.col("line_no"))).alias("_page_state")
+    marked = lines.withColumn("_mark", mark)
+    page_last = marked.groupBy("capture_id", "page_no").agg(
+        F.max_by("_mark", F.when(F.col("_mark").isNotNull(), F.col("line_no"))).alias("_page_state")
     )
     earlier_pages = Window.partitionBy("capture_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     carry = page_last.select(
@@ -82,10 +82,15 @@ def tag_sections(lines: DataFrame) -> DataFrame:
     )
     in_page = Window.partitionBy("capture_id", "page_no").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    tagged = flagged.withColumn("_state", F.last("_flag", ignorenulls=True).over(in_page))
+    tagged = marked.withColumn("_state", F.last("_mark", ignorenulls=True).over(in_page))
     return tagged.join(carry, ["capture_id", "page_no"], "left").withColumn(
-        "in_normal", F.coalesce("_state", "_carry", F.lit(False))
-    ).drop("_flag", "_state", "_carry")
+        name, F.coalesce("_state", "_carry")).drop("_mark", "_state", "_carry")
+
+
+def tag_sections(lines: DataFrame) -> DataFrame:
+    """Mark the lines under a Normal heading."""
+    tagged = carry_down(lines, _section_flag(F.col("text")), "in_normal")
+    return tagged.withColumn("in_normal", F.coalesce("in_normal", F.lit(False)))
 
 
 def _first_yielding(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:

@@ -55,6 +55,23 @@ def upsert_observations(files: DataFrame, scraped: DataFrame) -> DataFrame:
     return merged.select(*KEY, "value", "unit", "extracted_at", (F.col("_arrival.src") == 1).alias("is_new"))
 
 
+def cost_variation(observations: DataFrame) -> DataFrame:
+    """Percentage change of every published value against the month before, the last December and a year before.
+
+    A change is null when its base month has no value.  One December lies among
+    the twelve months before any month, so all bases come from one window.
+    """
+    months = Window.partitionBy("source_id", "series").orderBy(F.col("ref_year") * 12 + F.col("ref_month"))
+
+    def change(base: F.Column, first: int, last: int) -> F.Column:
+        return 100 * (F.col("value") / F.max(base).over(months.rangeBetween(first, last)) - 1)
+
+    december = F.when(F.col("ref_month") == 12, F.col("value"))
+    return observations.select(
+        "source_id", "series", "ref_month", "ref_year", "value", change(F.col("value"), -1, -1).alias("month_pct"),
+        change(december, -12, -1).alias("year_pct"), change(F.col("value"), -12, -12).alias("twelve_month_pct"))
+
+
 def merge_stats(files: DataFrame) -> DataFrame:
     """Per compiled CSV file: rows before and after keep-last, replaced rows, publishers."""
     stats = compiled_rows(files).groupBy("file_id").agg(

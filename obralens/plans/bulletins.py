@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.operators import layout, lines
+from obralens.operators import layout, lines, price_tables, stated_months
 from obralens.operators.profiles import capture_rules, uses
 from obralens.sources.tables import Tables
 
@@ -118,3 +118,15 @@ def line_scan_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return lines.index_value(_pages_of(t, "BR"))
+
+
+def extract_price_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price of every bulletin, with its building type and finish standard."""
+    t = Tables(spark, tables_dir)
+    return price_tables.extract_price_tables(t.pdf_words, t.pdf_text)
+
+
+def verify_bulletin_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does each downloaded bulletin state the month it was fetched for?"""
+    t = Tables(spark, tables_dir)
+    return stated_months.verify_bulletin_months(t.captures, t.pdf_words, t.pdf_text)

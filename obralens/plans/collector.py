@@ -501,3 +501,31 @@ def publication_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.first(F.col("_first.started_at"), ignorenulls=True).alias("first_published_at"),
         F.count_if((F.col("status") == DELAYED) & before).alias("n_delayed_before"),
         F.count("*").alias("n_runs"))
+
+
+# --------------------------------------------------------------------------- backfill
+
+def missing_months(observations: DataFrame, publishers: DataFrame, until: F.Column) -> DataFrame:
+    """Per publisher: months without a value of its series, from the first observed month to ``until``."""
+    had = observations.select("source_id", "series", F.make_date("ref_year", "ref_month", F.lit(1)).alias("period"))
+    first = had.agg(F.min("period")).scalar()
+    months = F.when(first <= until, F.sequence(first, until, F.expr("interval 1 month")))
+    return publishers.select("source_id", "series", F.explode(months).alias("period")).join(
+        had, ["source_id", "series", "period"], "left_anti").select("source_id", "period")
+
+
+def last_tries(audit: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per publisher and month: how often runs tried it, and how the latest run ended."""
+    latest = F.max_by(F.struct("status", "reason"), F.struct("started_at", "run_id"))
+    return audit.join(runs.select("run_id", "started_at"), "run_id").groupBy("source_id", "period").agg(
+        F.count("*").alias("n_runs"), latest.alias("_last"))
+
+
+def plan_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months still to be collected per publisher, with the tries so far and why the last gave nothing."""
+    t = Tables(spark, tables_dir)
+    until = t.run_requests.agg(F.add_months(F.trunc(F.max("as_of"), "MM"), -1)).scalar()
+    missing = missing_months(merge.upsert_observations(t.compiled_files, t.scraped_values), t.publishers, until)
+    return missing.join(last_tries(audited_targets(spark, t), t.run_requests), ["source_id", "period"], "left").select(
+        "source_id", "period", F.coalesce("n_runs", F.lit(0)).cast("long").alias("n_runs"),
+        F.col("_last.status").alias("last_status"), F.col("_last.reason").alias("last_reason"))

@@ -89,6 +89,11 @@ def upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.upsert_observations(t.compiled_files, t.scraped_values)
 
 
+def cost_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly, year-to-date and twelve-month change of every cost series, in percent."""
+    return merge.cost_variation(upsert_observations(spark, tables_dir))
+
+
 def merge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_stats(Tables(spark, tables_dir).compiled_files)
 
