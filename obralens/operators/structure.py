@@ -272,12 +272,13 @@ def ranked_link(nodes: DataFrame, markers: DataFrame) -> DataFrame:
     cands.append(mk.filter(F.col("link_rule") == "marker_href").join(par, ["capture_id", "_m_parent"]).filter(
         F.col("_p_href").isNotNull()).select("capture_id", "period", "base_url", F.col("_m_parent").alias("node_id"),
                                              F.col("_p_href").alias("href"), F.lit(2).alias("priority")))
-    # Nearest link ancestor, then a link inside the marker.
-    anc = n.join(mk.filter(F.col("link_rule").isin("marker_link", "marker_link_wide", "release_link")), "capture_id") \
-        .filter((F.col("node_id") < F.col("_m")) & (F.col("_m") <= F.col("end_id")) & (F.col("tag") == "a")
+    # Nearest link ancestor, then a link inside the marker.  A container's own link comes before its label's.
+    anc = n.join(mk.filter(F.col("link_rule") != "marker_href"), "capture_id") \
+        .filter((F.col("node_id") <= F.col("_m")) & (F.col("_m") <= F.col("end_id")) & (F.col("tag") == "a")
                 & F.col("href").isNotNull())
+    base = F.when(F.col("link_rule") == "container_link", 13).otherwise(3)
     cands.append(anc.select("capture_id", "period", "base_url", "node_id", "href",
-                            (F.lit(3) - F.col("depth") / F.lit(10000.0)).alias("priority")))
+                            (base - F.col("depth") / F.lit(10000.0)).alias("priority")))
     desc = n.join(mk.filter(F.col("link_rule") == "marker_link_wide"), "capture_id").filter(
         (F.col("node_id") > F.col("_m")) & (F.col("node_id") <= F.col("_m_end")) & (F.col("tag") == "a")
         & F.col("href").isNotNull())
@@ -288,15 +289,20 @@ def ranked_link(nodes: DataFrame, markers: DataFrame) -> DataFrame:
         "capture_id", "period", "base_url", "node_id", "href", F.lit(5).alias("priority")))
     cands.append(page.filter(F.col("href").rlike("download|cub|CUB")).select(
         "capture_id", "period", "base_url", "node_id", "href", F.lit(6).alias("priority")))
-    # Inside the marker's row or item container: download texts, PDF hrefs, download attributes, buttons.
+    # Inside the marker's row or item container, else its grandparent: download texts, PDF hrefs,
+    # download attributes, buttons.  A button may download without a link, and then has no URL.
     cont = n.join(mk.filter(F.col("link_rule") == "container_link"), "capture_id").filter(
         (F.col("node_id") < F.col("_m")) & (F.col("_m") <= F.col("end_id"))
         & (F.col("tag").isin("tr", "li") | F.coalesce(F.col("cls"), F.lit("")).rlike("row|item")))
-    box = cont.groupBy("capture_id", "period", "base_url").agg(F.max("node_id").alias("_c"))
+    grandparent = n.select("capture_id", F.col("node_id").alias("_m_parent"), F.col("parent_id").alias("_gp"))
+    box = mk.filter(F.col("link_rule") == "container_link").join(grandparent, ["capture_id", "_m_parent"]).join(
+        cont.groupBy("capture_id", "period").agg(F.max("node_id").alias("_row")), ["capture_id", "period"], "left").select(
+        "capture_id", "period", "base_url", F.coalesce("_row", "_gp").alias("_c"))
     box = box.join(n.select("capture_id", F.col("node_id").alias("_c"), F.col("end_id").alias("_c_end")),
                    ["capture_id", "_c"])
     inside = n.join(box, "capture_id").filter(
-        (F.col("node_id") > F.col("_c")) & (F.col("node_id") <= F.col("_c_end")) & F.col("href").isNotNull())
+        (F.col("node_id") > F.col("_c")) & (F.col("node_id") <= F.col("_c_end"))
+        & (F.col("href").isNotNull() | (F.col("tag") == "button")))
     prio = (F.when(F.lower("text").contains("download"), 7).when(F.lower("text").contains("baixar"), 8)
             .when(F.lower("href").contains(".pdf"), 9).when(F.col("has_download"), 10)
             .when(F.col("tag") == "button", 11))

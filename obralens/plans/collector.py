@@ -45,16 +45,16 @@ UNKNOWN_SOURCE_MESSAGE = "Scraper not found"
 
 # --------------------------------------------------------------------------- captures and rules
 
-def _captures(t: Tables) -> DataFrame:
-    """Captures (without their markup) joined to their publisher's rules, written once per job.
-
-    Many branches of a run read this table; the written copy keeps their
-    plans small.
-    """
-    pubs = t.publishers
+def _with_rules(t: Tables) -> DataFrame:
+    """Captures (without their markup) joined to their publisher's rules."""
     caps = t.captures.select("capture_id", "run_id", "source_id", "period", "url", "fetched_at", "http_status",
                              "content_type", "fetch_error", F.col("html").isNotNull().alias("has_html"))
-    return materialize(caps.join(pubs, "source_id").withColumn("doc_period", document_period()))
+    return caps.join(t.publishers, "source_id").withColumn("doc_period", document_period())
+
+
+def _captures(t: Tables) -> DataFrame:
+    """All captures with rules, written once because many branches of a job read them."""
+    return materialize(_with_rules(t))
 
 
 def _page_strategy() -> F.Column:
@@ -84,18 +84,10 @@ def value_bearing(caps: DataFrame) -> DataFrame:
     return caps.filter(keep)
 
 
-def _nodes_of(spark: SparkSession, t: Tables, ids: DataFrame) -> DataFrame:
-    """Element table of the pages named in ``ids`` (capture_id).
-
-    Every page with markup is parsed once per job and written to the
-    checkpoint folder; later steps of the same job take their pages from
-    that copy instead of parsing again.
-    """
-    nodes = getattr(t, "_parsed_nodes", None)
-    if nodes is None:
-        nodes = page_nodes(spark, t.captures)
-        t._parsed_nodes = nodes
-    return nodes.join(ids.select("capture_id").distinct(), "capture_id", "left_semi")
+def _nodes_of(t: Tables, caps: DataFrame) -> DataFrame:
+    """Element table of the pages among ``caps``, parsed once for all steps of a job."""
+    pages = caps.filter("has_html").select("capture_id").distinct()
+    return page_nodes(t.captures.join(pages, "capture_id", "left_semi"))
 
 
 # --------------------------------------------------------------------------- value extraction
@@ -133,10 +125,9 @@ def _text_values(t: Tables, rules: DataFrame) -> DataFrame:
             .unionByName(index.select("capture_id", "value", F.lit("index_value").alias("strategy"))))
 
 
-def _page_values(spark: SparkSession, t: Tables, caps: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+def _page_values(nodes: DataFrame, caps: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Card and table values of page captures; ``checks`` (capture_id, period) sets table months."""
     page_caps = caps.filter(_page_strategy() & F.col("has_html"))
-    nodes = _nodes_of(spark, t, page_caps)
     cards = page_caps.filter(uses("card_value"))
     labels = cards.select("capture_id", F.posexplode("labels").alias("label_ord", "label"))
     classes = cards.select("capture_id", F.explode("container_classes").alias("fragment"))
@@ -160,16 +151,10 @@ def _best_value(caps: DataFrame, candidates: DataFrame) -> DataFrame:
         "capture_id", F.col("_b.value").alias("value"), F.col("_b.strategy").alias("strategy"))
 
 
-def extracted_values(spark: SparkSession, t: Tables, only: DataFrame | None = None) -> DataFrame:
-    """Every value-bearing capture with its value and strategy, or the reason it has none.
-
-    ``only`` (capture_id) limits the work to the captures a caller needs.
-    """
-    caps = value_bearing(_captures(t))
-    if only is not None:
-        caps = materialize(caps.join(only.select("capture_id").distinct(), "capture_id", "left_semi"))
-    candidates = (_layout_values(t, caps).unionByName(_text_values(t, caps))
-                  .unionByName(_page_values(spark, t, caps)))
+def extracted_values(t: Tables, caps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every value-bearing capture of ``caps`` with its value and strategy, or the reason it has none."""
+    caps = value_bearing(caps)
+    candidates = _layout_values(t, caps).unionByName(_text_values(t, caps)).unionByName(_page_values(nodes, caps))
     best = materialize(_best_value(caps, candidates))
     out = caps.join(best, "capture_id", "left")
     reason = F.when(F.col("value").isNull(), _no_value_reason("no_value"))
@@ -180,8 +165,9 @@ def extracted_values(spark: SparkSession, t: Tables, only: DataFrame | None = No
 def extract_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every capture with the value of its publisher's first strategy that yields, else the reason why none did."""
     t = Tables(spark, tables_dir)
-    found = extracted_values(spark, t).drop("fetched_at")
-    others = _captures(t).join(found.select("capture_id"), "capture_id", "left_anti")
+    caps = _captures(t)
+    found = extracted_values(t, caps, _nodes_of(t, caps.filter(_page_strategy()))).drop("fetched_at")
+    others = caps.join(found.select("capture_id"), "capture_id", "left_anti")
     return found.unionByName(others.select(
         "capture_id", "run_id", "source_id", F.col("doc_period").alias("period"), "series", "unit",
         F.lit(None).cast(found.schema["value"].dataType).alias("value"), F.lit(None).cast("string").alias("strategy"),
@@ -190,25 +176,22 @@ def extract_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- availability evidence
 
-def _evidence(spark: SparkSession, t: Tables, caps: DataFrame, checks: DataFrame) -> DataFrame:
-    """Is the month published, per (capture_id, period) to check?
-
-    ``checks`` has (capture_id, period) for page or document captures.
-    """
+def _evidence(nodes: DataFrame, caps: DataFrame, checks: DataFrame) -> DataFrame:
+    """Is the month published, per (capture_id, period) to check, and does the evidence name its year?"""
     c = checks.join(caps.select("capture_id", "availability_rule", "marker_template", "base_url", "has_html",
                                 "doc_period", "http_status", "content_type", "fetch_error"), "capture_id")
-    pages = c.filter(F.col("has_html") & F.col("availability_rule").isin("visible_marker", "row_marker", "link_found"))
-    nodes = _nodes_of(spark, t, pages)
-    marker = structure.match_marker(nodes, pages.filter(F.col("availability_rule") != "link_found")) \
-        .select("capture_id", "period", "published")
+    pages = c.filter("has_html")
+    marker = structure.match_marker(nodes, pages.filter(F.col("availability_rule").isin("visible_marker", "row_marker"))) \
+        .select("capture_id", "period", "published", F.lit(True).alias("names_year"))
     link = structure.period_link(nodes, pages.filter(F.col("availability_rule") == "link_found")
                                  .select("capture_id", "period", "base_url")) \
-        .select("capture_id", "period", F.lit(True).alias("published"))
+        .select("capture_id", "period", F.lit(True).alias("published"), (F.col("via") == "file_name").alias("names_year"))
     docs = c.filter(F.col("availability_rule") == "document_response").select(
-        "capture_id", "period", (is_document() & (F.col("doc_period") == F.col("period"))).alias("published"))
-    found = marker.unionByName(link).unionByName(docs)
-    out = c.join(found, ["capture_id", "period"], "left")
+        "capture_id", "period", (is_document() & (F.col("doc_period") == F.col("period"))).alias("published"),
+        F.lit(True).alias("names_year"))
+    out = c.join(marker.unionByName(link).unionByName(docs), ["capture_id", "period"], "left")
     return out.select("capture_id", "period", F.coalesce("published", F.lit(False)).alias("published"),
+                      (_period_checked() & F.coalesce("names_year", F.lit(False))).alias("names_year"),
                       (fetch_failed() | (F.col("http_status") != 200)).alias("errored"))
 
 
@@ -222,21 +205,24 @@ def run_targets(t: Tables) -> DataFrame:
         "run_id", "source_id", "source_ord", F.make_date("target_year", "target_month", F.lit(1)).alias("period"))
 
 
-def audited_targets(spark: SparkSession, t: Tables) -> DataFrame:
-    """Every month-mode target with status, reason, value and evidence."""
-    caps = _captures(t)
+def audited_targets(t: Tables) -> DataFrame:
+    """Every month-mode target with status, reason, value and evidence.
+
+    ``marker_missed`` marks a month whose bulletin was fetched though its page
+    doesn't name it in the expected way.
+    """
     targets = run_targets(t)
-    tcaps = caps.join(targets.select("run_id", "source_id", "period"), ["run_id", "source_id", "period"], "left_semi")
-    ev = materialize(_evidence(spark, t, caps, tcaps.select("capture_id", "period")))
-    ev = ev.join(tcaps.select("capture_id", "run_id", "source_id"), "capture_id")
-    ev_agg = ev.groupBy("run_id", "source_id", "period").agg(
-        F.bool_or("published").alias("published"), F.bool_and("errored").alias("all_errored"),
-        F.count("*").alias("n_captures"))
-    vals = extracted_values(spark, t, only=tcaps).filter(F.col("value").isNotNull())
-    vals = vals.join(targets.select("run_id", "source_id", "period"), ["run_id", "source_id", "period"], "left_semi")
+    caps = materialize(_with_rules(t).join(targets.select("run_id", "source_id", "period"), ["run_id", "source_id", "period"], "left_semi"))
+    nodes = _nodes_of(t, caps)
+    ev = _evidence(nodes, caps, caps.select("capture_id", "period")).join(
+        caps.select("capture_id", "run_id", "source_id"), "capture_id")
+    ev_agg = materialize(ev.groupBy("run_id", "source_id", "period").agg(
+        F.bool_or("published").alias("published"), F.bool_or(F.col("published") & F.col("names_year")).alias("period_verified"),
+        F.bool_and("errored").alias("all_errored"), F.count("*").alias("n_captures")))
+    vals = extracted_values(t, caps, nodes).filter(F.col("value").isNotNull())
     best = vals.groupBy("run_id", "source_id", "period").agg(F.min_by(
         F.struct("value", "strategy", "series", "unit", "fetched_at"), "fetched_at").alias("_v"))
-    pubs = t.publishers.select("source_id", "series", "unit", "marker_template", "availability_rule")
+    pubs = t.publishers.select("source_id", "series", "unit")
     out = targets.join(ev_agg, ["run_id", "source_id", "period"], "left").join(
         best, ["run_id", "source_id", "period"], "left").join(pubs, "source_id")
     published = F.coalesce("published", F.lit(False))
@@ -244,22 +230,20 @@ def audited_targets(spark: SparkSession, t: Tables) -> DataFrame:
     status = F.when(~published, F.lit(DELAYED)).when(~valid_value, F.lit(FAILED)).otherwise(F.lit(SUCCESS))
     reason = (F.when(F.col("n_captures").isNull(), F.lit("no_capture"))
               .when(~published & F.col("all_errored"), F.lit("fetch_error"))
+              .when(~published & valid_value & ~F.col("_v.strategy").isin(*PAGE_STRATEGIES), F.lit("marker_missed"))
               .when(~published, F.lit("not_published"))
               .when(~valid_value, F.lit("no_value")))
-    verified = F.when(F.col("availability_rule") == "visible_marker",
-                      F.coalesce(F.col("marker_template").contains("{M}") & F.col("marker_template").contains("{Y}"),
-                                 F.lit(False))).otherwise(F.lit(True))
     return materialize(out.select(
         "run_id", "source_id", "source_ord", "period", status.alias("status"), reason.alias("reason"),
         F.when(valid_value, F.col("_v.value")).alias("value"), F.col("series"), F.col("unit"),
         F.col("_v.strategy").alias("strategy"), F.col("_v.fetched_at").alias("extracted_at"),
-        verified.alias("period_verified"), F.when(status == SUCCESS, 1).otherwise(0).cast("long").alias("n_rows"),
+        F.coalesce("period_verified", F.lit(False)).alias("period_verified"), F.when(status == SUCCESS, 1).otherwise(0).cast("long").alias("n_rows"),
     ))
 
 
 def audit_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run target: delayed if unpublished, failed if published without a valid value, else success."""
-    return audited_targets(spark, Tables(spark, tables_dir))
+    return audited_targets(Tables(spark, tables_dir))
 
 
 def _new_rows(audit: DataFrame, t: Tables) -> DataFrame:
@@ -277,7 +261,7 @@ def compile_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     The runs' summaries are written beside it, under ``run-summaries`` in the checkpoint folder.
     """
     t = Tables(spark, tables_dir)
-    audit = materialize(audited_targets(spark, t))
+    audit = audited_targets(t)
     runs = _summaries(run_reports(t, audit.select(*STATUS_COLUMNS))).filter(F.col("mode") == "month")
     runs.write.mode("overwrite").parquet(new_output_dir(spark, "run-summaries"))
     new = _new_rows(audit, t)
@@ -299,16 +283,19 @@ def _latest_runs(t: Tables) -> DataFrame:
     return chosen.join(runs, "run_id")
 
 
-def latest_periods(spark: SparkSession, t: Tables) -> DataFrame:
+def _latest_captures(t: Tables) -> DataFrame:
+    """Captures of latest-mode runs with their publisher's rules and the run's as-of date."""
+    return materialize(_with_rules(t).join(_latest_runs(t).select("run_id", "source_id", "as_of"), ["run_id", "source_id"]))
+
+
+def latest_periods(t: Tables, caps: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per latest-mode run and publisher: the newest published month in the lookback window."""
-    targets = _latest_runs(t)
-    caps = _captures(t).join(targets.select("run_id", "source_id", "as_of"), ["run_id", "source_id"])
     window_caps = caps.filter(F.coalesce(F.col("latest_rule"), F.lit("")) != "mentions")
     candidates = window_caps.select(
         "capture_id", "as_of",
         F.explode(F.sequence(F.lit(0), F.lit(LOOKBACK_MONTHS))).alias("_k")).select(
         "capture_id", F.add_months(F.trunc("as_of", "MM"), -F.col("_k")).alias("period"))
-    ev = materialize(_evidence(spark, t, caps, candidates)).filter("published").join(
+    ev = _evidence(nodes, caps, candidates).filter("published").join(
         caps.select("capture_id", "run_id", "source_id"), "capture_id")
     windowed = ev.groupBy("run_id", "source_id").agg(F.max("period").alias("latest_period"))
     mention_caps = caps.filter((F.col("latest_rule") == "mentions") & F.col("has_html"))
@@ -317,21 +304,25 @@ def latest_periods(spark: SparkSession, t: Tables) -> DataFrame:
         mention_caps.select("capture_id", "run_id", "source_id"), "capture_id").groupBy("run_id", "source_id").agg(
         F.max("period").alias("latest_period"))
     found = windowed.unionByName(mentioned)
-    return materialize(targets.join(found, ["run_id", "source_id"], "left").select(
+    return materialize(_latest_runs(t).join(found, ["run_id", "source_id"], "left").select(
         "run_id", "source_id", "source_ord", "as_of", "latest_period"))
 
 
 def latest_available(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest month each publisher has published among the as-of month and the five before it."""
-    return latest_periods(spark, Tables(spark, tables_dir)).select(
+    t = Tables(spark, tables_dir)
+    caps = _latest_captures(t)
+    return latest_periods(t, caps, _nodes_of(t, caps)).select(
         "run_id", "source_id", "as_of", "latest_period", F.month("latest_period").alias("ref_month"),
         F.year("latest_period").alias("ref_year"))
 
 
-def latest_results(spark: SparkSession, t: Tables) -> DataFrame:
+def latest_results(t: Tables) -> DataFrame:
     """Per latest-mode run and requested code: status, month, series, value or message."""
-    found = latest_periods(spark, t)
-    caps = materialize(value_bearing(_captures(t)).join(found.select("run_id", "source_id", "latest_period"),
+    caps = _latest_captures(t)
+    nodes = _nodes_of(t, caps)
+    found = latest_periods(t, caps, nodes)
+    caps = materialize(value_bearing(caps).join(found.select("run_id", "source_id", "latest_period"),
                                                         ["run_id", "source_id"])
                        .withColumn("period_checked", _period_checked()))
     doc_vals = materialize(_best_value(caps, _layout_values(t, caps).unionByName(_text_values(t, caps))))
@@ -343,7 +334,7 @@ def latest_results(spark: SparkSession, t: Tables) -> DataFrame:
         "period_verified", F.coalesce(F.col("doc_period") == F.col("latest_period"), F.lit(False)))
     table_checks = caps.filter(uses("table_cell_value")).select("capture_id", F.col("latest_period").alias("period")) \
         .filter(F.col("period").isNotNull())
-    page_vals = materialize(_best_value(caps, _page_values(spark, t, caps, table_checks))).join(
+    page_vals = materialize(_best_value(caps, _page_values(nodes, caps, table_checks))).join(
         caps.select("capture_id", "run_id", "source_id", "fetched_at", "period_checked"), "capture_id")
     vals = doc_vals.select("run_id", "source_id", "value", "strategy", "fetched_at", "period_verified").unionByName(
         page_vals.select("run_id", "source_id", "value", "strategy", "fetched_at",
@@ -378,7 +369,7 @@ def latest_results(spark: SparkSession, t: Tables) -> DataFrame:
 
 def extract_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value at each publisher's newest month; no month or no value is failed, unknown code is error."""
-    return latest_results(spark, Tables(spark, tables_dir))
+    return latest_results(Tables(spark, tables_dir))
 
 
 def latest_snapshot(results: DataFrame) -> DataFrame:
@@ -392,14 +383,14 @@ def latest_snapshot(results: DataFrame) -> DataFrame:
 
 def latest_from_every_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest mode end to end: per run and publisher the status, month and value, with the label of the snapshot written."""
-    results = materialize(latest_results(spark, Tables(spark, tables_dir)))
+    results = materialize(latest_results(Tables(spark, tables_dir)))
     label = _written_snapshot(spark, results).select("run_id", "snapshot_period").distinct()
     return results.join(label, "run_id", "left")
 
 
 def write_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each run's successful latest results, sorted by publisher, under its snapshot period."""
-    return _written_snapshot(spark, latest_results(spark, Tables(spark, tables_dir)))
+    return _written_snapshot(spark, latest_results(Tables(spark, tables_dir)))
 
 
 def _written_snapshot(spark: SparkSession, results: DataFrame) -> DataFrame:
@@ -422,10 +413,10 @@ def _written_snapshot(spark: SparkSession, results: DataFrame) -> DataFrame:
 STATUS_COLUMNS = ["run_id", "source_id", "source_ord", "status", "n_rows"]
 
 
-def run_statuses(spark: SparkSession, t: Tables) -> DataFrame:
+def run_statuses(t: Tables) -> DataFrame:
     """(run, publisher, status, rows) of every run of either mode."""
-    month = audited_targets(spark, t).select(*STATUS_COLUMNS)
-    latest = latest_results(spark, t).filter(F.col("status") != ERROR).select(
+    month = audited_targets(t).select(*STATUS_COLUMNS)
+    latest = latest_results(t).filter(F.col("status") != ERROR).select(
         "run_id", F.col("estado").alias("source_id"), "source_ord", "status",
         F.when(F.col("status") == SUCCESS, 1).otherwise(0).cast("long").alias("n_rows"))
     return month.unionByName(latest)
@@ -463,7 +454,7 @@ def run_reports(t: Tables, statuses: DataFrame) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: target, mode, publishers by status in registry order, new rows, duration, end time and JSON."""
     t = Tables(spark, tables_dir)
-    return _summaries(run_reports(t, run_statuses(spark, t)))
+    return _summaries(run_reports(t, run_statuses(t)))
 
 
 def _summaries(r: DataFrame) -> DataFrame:
@@ -476,7 +467,7 @@ def _summaries(r: DataFrame) -> DataFrame:
 def run_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade each run: 2 for nothing selected or only failures, 1 for rows with failures, else 0."""
     t = Tables(spark, tables_dir)
-    r = run_reports(t, run_statuses(spark, t))
+    r = run_reports(t, run_statuses(t))
     rows, failed, delayed = F.col("new_rows"), F.col("n_failed"), F.col("n_delayed")
     code = (F.when(F.col("n_selected") == 0, 2)
             .when((rows == 0) & (failed > 0) & (delayed == 0), 2)
@@ -490,7 +481,7 @@ def publication_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publisher and month: the first month-mode run that found it published, and the runs before it
     that saw it delayed."""
     t = Tables(spark, tables_dir)
-    audit = audited_targets(spark, t).join(t.run_requests.select("run_id", "started_at"), "run_id")
+    audit = audited_targets(t).join(t.run_requests.select("run_id", "started_at"), "run_id")
     order = F.struct("started_at", "run_id")
     first = audit.filter(F.col("status") != DELAYED).groupBy("source_id", "period").agg(
         F.min_by("run_id", order).alias("first_published_run"), F.min(order).alias("_first"))
@@ -526,6 +517,6 @@ def plan_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     until = t.run_requests.agg(F.add_months(F.trunc(F.max("as_of"), "MM"), -1)).scalar()
     missing = missing_months(merge.upsert_observations(t.compiled_files, t.scraped_values), t.publishers, until)
-    return missing.join(last_tries(audited_targets(spark, t), t.run_requests), ["source_id", "period"], "left").select(
+    return missing.join(last_tries(audited_targets(t), t.run_requests), ["source_id", "period"], "left").select(
         "source_id", "period", F.coalesce("n_runs", F.lit(0)).cast("long").alias("n_runs"),
         F.col("_last.status").alias("last_status"), F.col("_last.reason").alias("last_reason"))

@@ -1,6 +1,6 @@
 """Jobs over the element table of captured pages.
 
-The element table is parsed once per job and checkpointed into the session's
+The element table is parsed once per job and written to the session's
 checkpoint folder, because several joins read it and parsing is the one
 Python step.  Each job takes a SparkSession and the folder of input tables.
 """
@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from obralens.operators import pages as text_pages
 from obralens.operators import structure
-from obralens.session import checkpoint_root
+from obralens.session import materialize
 from obralens.sources.html_nodes import html_to_nodes as parse_nodes
 from obralens.sources.html_nodes import page_text_lines as reader_lines
 from obralens.sources.tables import Tables
 
 
-def page_nodes(spark: SparkSession, captures: DataFrame) -> DataFrame:
-    """The element table of these captures, materialised once in the checkpoint folder."""
-    checkpoint_root(spark)
-    return parse_nodes(captures).checkpoint(eager=True)
+def page_nodes(captures: DataFrame) -> DataFrame:
+    """The element table of these captures, written once to the checkpoint folder."""
+    return materialize(parse_nodes(captures))
 
 
 def page_checks(t: Tables) -> DataFrame:
@@ -52,7 +51,7 @@ def html_to_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _markers(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     checks = month_checks(t)
-    nodes = page_nodes(spark, t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
+    nodes = page_nodes(t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
     return checks, nodes, structure.match_marker(nodes, checks)
 
 
@@ -74,7 +73,7 @@ def _label_rows(checks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _containers(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     checks = page_checks(t).filter(F.size("container_classes") > 0)
-    nodes = page_nodes(spark, t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
+    nodes = page_nodes(t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
     labels, classes = _label_rows(checks)
     return checks, nodes, structure.enclosing_container(nodes, labels, classes)
 
@@ -101,7 +100,7 @@ def table_cell_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second cell of the last table row naming the requested month, per table page."""
     t = Tables(spark, tables_dir)
     checks = month_checks(t).filter(F.col("availability_rule") == "row_marker")
-    nodes = page_nodes(spark, t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
+    nodes = page_nodes(t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
     return structure.table_cell_value(nodes, checks).join(checks.select("capture_id", "source_id"), "capture_id")
 
 
@@ -133,7 +132,7 @@ def period_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulletin link of the requested month on card-list pages: by file name, else the last card."""
     t = Tables(spark, tables_dir)
     checks = month_checks(t).filter(F.col("link_rule") == "period_link")
-    nodes = page_nodes(spark, t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
+    nodes = page_nodes(t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
     return structure.period_link(nodes, checks.select("capture_id", "period", "base_url")).join(
         checks.select("capture_id", "source_id"), "capture_id")
 
@@ -141,7 +140,7 @@ def period_link(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pick_text_container(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: the container used to diagnose a miss and the one used for discovery."""
     caps = Tables(spark, tables_dir).captures
-    nodes = page_nodes(spark, caps)
+    nodes = page_nodes(caps)
     both = structure.pick_text_container(nodes, "diagnosis").unionByName(
         structure.pick_text_container(nodes, "discovery"))
     return both.select("capture_id", "mode", "selector", "node_id", "n_chars")

@@ -92,11 +92,12 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet to the shared checkpoint folder and continue from the written copy.
 
     Used where a job reuses an intermediate result many times: the written
     copy cuts the lineage, so later plans stay small and a lost executor
-    recomputes nothing before it.
+    recomputes nothing before it.  Each reader takes only the columns it needs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/step-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

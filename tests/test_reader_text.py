@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from obralens.operators import captures, requests, structure
 from obralens.sources.html_nodes import html_to_nodes, page_text_lines
 from obralens.sources.tables import SCHEMAS
@@ -55,6 +57,22 @@ def test_a_month_name_inside_a_word_is_no_month(spark):
     assert [r["capture_id"] for r in structure.period_link(nodes, checks).collect()] == [1]
 
 
+def test_container_links_fall_back_to_buttons_labels_and_the_grandparent(spark):
+    label = "<b>Maio 2025</b>"
+    html = [f'<div class=row>{label}<a href=/news>x</a><a href=/a.PDF>y</a><a href=/b>BAIXAR</a></div><a href=/c.pdf>z</a>',
+            f"<li>{label}<a href=/news>x</a><button>ok</button></li>",
+            f"<section><p>{label}</p><p><a href=/far.pdf>x</a></p></section>",
+            f"<section><div><p>{label}</p><a href=/near.pdf>x</a></div><a href=/far.pdf>Download</a></section>",
+            f"<li><a href=/label>{label}</a><a href=/news>x</a></li>",
+            f"<li>{label}<a href=/news>x</a></li>"]
+    nodes = html_to_nodes(pages(spark, *html))
+    month = dt.date(2025, 5, 1)
+    markers = nodes.filter("tag = 'b'").selectExpr(
+        "capture_id", "date'2025-05-01' as period", "node_id", "'container_link' as link_rule", "'https://example.org' as base_url")
+    found = {r["capture_id"]: r["href"] for r in structure.ranked_link(nodes, markers).filter(F.col("period") == month).collect()}
+    assert found == {0: "/b", 1: None, 2: "/far.pdf", 3: "/near.pdf", 4: "/label"}
+
+
 def test_a_star_is_an_unknown_code_and_a_query_no_part_of_a_file_name(spark):
     at = dt.datetime(2025, 6, 1)
     runs = spark.createDataFrame([(1, "month", at.date(), False, 5, 2025, ["*"], at, at), (2, "month", at.date(), False, 5, 2025, None, at, at)],
