@@ -337,19 +337,22 @@ def release_document_link(nodes: DataFrame, pages: DataFrame) -> DataFrame:
 def following_link(nodes: DataFrame, markers: DataFrame) -> DataFrame:
     """First link after the month heading, by three link-text rules tried in order.
 
+    The second rule serves pages without a link of the first; if the link so
+    found is missing or hidden, the third must give a visible one.
     ``markers`` has (capture_id, period, node_id, base_url) of the heading.
     """
     h = nodes.join(markers.select("capture_id", "period", "base_url", F.col("node_id").alias("_h")), "capture_id") \
         .filter(F.col("node_id") == F.col("_h")).select("capture_id", "period", "base_url", F.col("end_id").alias("_h_end"))
-    after = _links(nodes).join(h, "capture_id").filter((F.col("node_id") > F.col("_h_end")) & F.col("href").isNotNull())
-    rule = (F.when(F.col("visible") & F.col("text").contains(FOLLOWING_LINK_TEXTS[0]), 1)
-            .when(F.col("visible") & F.col("text").contains(FOLLOWING_LINK_TEXTS[1]), 2)
-            .when(F.col("text").contains(FOLLOWING_LINK_WORDS[0]) & F.col("text").contains(FOLLOWING_LINK_WORDS[1]), 3))
-    c = after.withColumn("rule", rule).filter(F.col("rule").isNotNull())
-    first_per_rule = c.groupBy("capture_id", "period", "rule").agg(
-        F.min_by(F.struct("node_id", "href", "base_url"), "node_id").alias("_f"))
-    best = first_per_rule.groupBy("capture_id", "period").agg(F.min_by("_f", "rule").alias("_b"), F.min("rule").alias("rule"))
-    return best.select("capture_id", "period", "rule", F.col("_b.node_id").alias("node_id"),
+    after = _links(nodes).join(h, "capture_id").filter(F.col("node_id") > F.col("_h_end"))
+    text = F.col("text")
+    rules = [text.contains(t) for t in FOLLOWING_LINK_TEXTS] + [
+        text.contains(FOLLOWING_LINK_WORDS[0]) & text.contains(FOLLOWING_LINK_WORDS[1])]
+    firsts = after.groupBy("capture_id", "period").agg(*[
+        F.min(F.when(rule, F.struct("node_id", "href", "base_url", "visible", F.lit(i).alias("rule")))).alias(f"_r{i}")
+        for i, rule in enumerate(rules, 1)])
+    target = F.coalesce("_r1", "_r2")
+    best = firsts.withColumn("_b", F.when(target["visible"], target).otherwise(F.col("_r3"))).filter("_b.visible and _b.href is not null")
+    return best.select("capture_id", "period", F.col("_b.rule").alias("rule"), F.col("_b.node_id").alias("node_id"),
                        F.col("_b.href").alias("href"), resolve_url(F.col("_b.href"), F.col("_b.base_url")).alias("url"))
 
 

@@ -464,17 +464,21 @@ def _summaries(r: DataFrame) -> DataFrame:
                     "new_rows", "duration_seconds", "timestamp", F.to_json(body).alias("summary_json"))
 
 
-def run_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grade each run: 2 for nothing selected or only failures, 1 for rows with failures, else 0."""
-    t = Tables(spark, tables_dir)
-    r = run_reports(t, run_statuses(t))
+def run_grades(reports: DataFrame) -> DataFrame:
+    """Exit code per run: 2 for nothing selected or only failures, 1 for rows with failures, else 0."""
     rows, failed, delayed = F.col("new_rows"), F.col("n_failed"), F.col("n_delayed")
     code = (F.when(F.col("n_selected") == 0, 2)
             .when((rows == 0) & (failed > 0) & (delayed == 0), 2)
             .when(rows == 0, 0)
             .when(failed > 0, 1)
             .otherwise(0))
-    return r.select("run_id", "mode", "new_rows", "n_success", "n_delayed", "n_failed", code.alias("exit_code"))
+    return reports.select("run_id", "mode", "new_rows", "n_success", "n_delayed", "n_failed", code.alias("exit_code"))
+
+
+def run_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade each run by what it selected, failed and brought in."""
+    t = Tables(spark, tables_dir)
+    return run_grades(run_reports(t, run_statuses(t)))
 
 
 def publication_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
