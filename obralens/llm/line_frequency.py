@@ -48,17 +48,19 @@ def text_measures(text: Column) -> Column:
 
 
 def template_lines(docs: DataFrame, text_col: str, host_col: str, max_share: float, min_documents: int) -> DataFrame:
-    """Per host, the hashes of lines that more than ``max_share`` of its documents hold.
+    """Per host, the hashes of lines that more than ``max_share`` of its distinct texts hold.
 
-    A line counts once for each document.  A host can have no more such lines
-    than its documents have lines on average, divided by ``max_share``, so the
-    list stays short however large the host is.
+    Texts with the same lines count as one, so that a text isn't taken for a
+    template because it was copied often, and a line counts once for each text.
+    A host can have no more such lines than its texts have lines on average,
+    divided by ``max_share``, so the list stays short however large the host is.
     """
-    host = F.xxhash64(quoted(host_col))
-    distinct = F.array_distinct(F.transform(_filled_lines(quoted(text_col)), lambda x: F.xxhash64(_plain_line(x))))
-    holders = (docs.select(host.alias("host_key"), F.explode(distinct).alias("h"))
+    lines = F.array_distinct(F.transform(_filled_lines(quoted(text_col)), lambda x: F.xxhash64(_plain_line(x))))
+    texts = written(docs.select(F.xxhash64(quoted(host_col)).alias("host_key"), lines.alias("lines")).distinct(),
+                    "distinct-texts")
+    holders = (texts.select("host_key", F.explode("lines").alias("h"))
                .groupBy("host_key", "h").agg(F.count("*").alias("holders")).filter(F.col("holders") > min_documents))
-    sizes = docs.groupBy(host.alias("host_key")).agg(F.count("*").alias("documents"))
+    sizes = texts.groupBy("host_key").agg(F.count("*").alias("documents"))
     return (holders.join(sizes, "host_key").filter(F.col("holders") > max_share * F.col("documents"))
             .groupBy("host_key").agg(F.collect_list("h").alias("templates")))
 
@@ -72,8 +74,8 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", host_col: str =
     ``base_failed`` tells that a text has fewer than ``min_words`` words or
     that three-word windows found more than once cover more than
     ``max_repeat_share`` of them.  Lines that more than ``max_line_share`` of
-    a host's documents share (and more than ``min_line_documents`` of them) are
-    cut out of the text; a document that keeps less than ``min_left_share`` of
+    a host's distinct texts share (and more than ``min_line_documents`` of them)
+    are cut out of the text; a document that keeps less than ``min_left_share`` of
     its words is depleted.  ``kept`` is false for either.
 
     Returns all rows and columns, the text without template lines, the counts

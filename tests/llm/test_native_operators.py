@@ -62,6 +62,14 @@ def test_lines_that_a_host_repeats_everywhere_are_cut_and_depleted_texts_rejecte
     assert not found[99]["kept"] and not found[99]["base_failed"] and found[100]["kept"]
 
 
+def test_a_text_copied_into_a_third_of_a_hosts_rows_is_kept(spark):
+    # Rows made up for this test.
+    body = lambda i: "\n".join(" ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}{part}" for k in range(26)) for part in "xyz")
+    rows = [(i, body(0 if i % 3 == 0 else i), "site") for i in range(120)]
+    found = line_frequency.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"]: (r["text"], r["kept"]) for r in found.collect()} == {i: (text, True) for i, text, _ in rows}
+
+
 def test_shards_have_exact_sizes_and_gapless_slots(spark, docs):
     rows = spark.range(1003).selectExpr("id as doc_id", "'x' as shard")
     found = sharding.shuffle_into_shards(rows, ["doc_id"], 8).collect()
