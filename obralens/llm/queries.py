@@ -17,7 +17,7 @@ from obralens.llm.columns import held_out, read
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the passages of three lines or more that an earlier document or place holds."""
+    """Documents without the passages of three lines or sentences or more that an earlier document or place holds."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return line_windows.drop_repeated_windows(docs)
 

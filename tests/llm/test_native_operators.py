@@ -38,6 +38,19 @@ def test_later_occurrences_of_a_passage_go_and_the_first_stays(docs):
     assert text[3] == "" and text[4] is None and text[5] == "" and text[7] == ROWS[7][1]
 
 
+def test_repeated_passages_within_a_line_go_and_the_rest_keeps_its_separators(spark):
+    # Sentences made up for this test.
+    say = lambda name: " ".join(f"{name}{k}" for k in range(9)) + f" by J. R. R. {name}, who wrote it all down."
+    passage, unbroken = "  ".join(map(say, ["river", "stone", "cloud"])), " ".join(f"w{k}ord" for k in range(60))
+    texts = [f"{say('first')} {passage} {say('last')}", f"  {say('other')}\t{passage} {say('end')}\nnext line",
+             passage, unbroken, f"top\n{unbroken}\n\nbottom ", f"{say('new')} J. R. R. river", "\u96e8" * 250, "\u96e8" * 250 + "\nx"]
+    found = {r["doc_id"]: r for r in line_windows.drop_repeated_windows(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i]["text"] for i in range(8)] == [
+        texts[0], f"  {say('other')} {say('end')}\nnext line", "", unbroken, "top\n\nbottom ", texts[5], texts[6], "x"]
+    assert [found[i]["n_removed_lines"] for i in range(8)] == [0, 0, 1, 0, 1, 0, 0, 1]
+
+
 def test_measures_equal_a_count_in_plain_python(docs):
     for row in line_frequency.apply_quality_rules(docs).collect():
         text = next(r[1] for r in ROWS if r[0] == row["doc_id"]) or ""
