@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens.llm import (
-    embedding_neighbours, language_model, line_frequency, line_windows, packing, piece_transducer, quality_model,
-    sharding, simhash, toxicity,
+    embedding_neighbours, importance_resampling, language_model, line_frequency, line_windows, packing,
+    piece_transducer, quality_model, sharding, simhash, token_counts, toxicity,
 )
 from obralens.llm.columns import held_out, read
 
@@ -87,3 +87,14 @@ def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document and whether they decode to its text."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return piece_transducer.encode_pieces(docs).select("doc_id", "piece_ids", "round_trip")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance score of every document against the benchmark texts, and the rank of the tenth that is drawn."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return importance_resampling.resample(docs, read(spark, tables_dir, "benchmark").select("text"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document and whether it exceeds a context of 4096 tokens."""
+    return token_counts.count_tokens(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
