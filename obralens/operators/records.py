@@ -154,11 +154,16 @@ def first_value_record(scraped: DataFrame) -> DataFrame:
 
 
 def batch_summary(scraped: DataFrame) -> DataFrame:
-    """Per arrival batch: records seen, accepted, rejected, and rows added."""
-    checks = record_checks(scraped)
-    return checks.groupBy("batch_seq").agg(
+    """Per arrival batch: records seen, accepted, rejected, and rows added.
+
+    A record is judged over all its rows and counts in every batch that brings some of them.
+    """
+    rows = with_entry_fields(distinct_arrivals(scraped)).select(
+        "batch_seq", "record_id", F.bool_and("row_ok").over(Window.partitionBy("record_id")).alias("valid"))
+    seen = rows.groupBy("batch_seq", "record_id", "valid").count()
+    return seen.groupBy("batch_seq").agg(
         F.count("*").alias("n_records"),
         F.count_if("valid").alias("n_valid"),
         F.count_if(~F.col("valid")).alias("n_rejected"),
-        F.sum(F.when(F.col("valid"), F.col("n_entries")).otherwise(0)).cast("long").alias("n_rows"),
+        F.sum(F.when(F.col("valid"), F.col("count")).otherwise(0)).alias("n_rows"),
     )
