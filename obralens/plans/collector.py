@@ -31,6 +31,7 @@ from obralens.operators.captures import document_period, fetch_failed, is_docume
 from obralens.operators.profiles import uses
 from obralens.plans.pages import page_nodes
 from obralens.session import materialize, new_output_dir
+from obralens.sinks.versions import VersionedTable
 from obralens.sources.compiled import compiled_rows
 from obralens.sources.tables import Tables
 
@@ -258,11 +259,12 @@ def _new_rows(audit: DataFrame, t: Tables) -> DataFrame:
 def compile_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The compiled table after every month-mode run: earlier rows, then run results, last per key.
 
-    The runs' summaries are written beside it, under ``run-summaries`` in the checkpoint folder.
+    The table is stored as one version under ``compiled-table`` in the checkpoint folder and read from
+    there; the runs' summaries are written beside it, under ``run-summaries``.
     """
     t = Tables(spark, tables_dir)
     audit = audited_targets(t)
-    runs = _summaries(run_reports(t, audit.select(*STATUS_COLUMNS))).filter(F.col("mode") == "month")
+    runs = run_summaries(run_reports(t, audit.select(*STATUS_COLUMNS))).filter(F.col("mode") == "month")
     runs.write.mode("overwrite").parquet(new_output_dir(spark, "run-summaries"))
     new = _new_rows(audit, t)
     existing = compiled_rows(t.compiled_files).select(
@@ -271,8 +273,9 @@ def compile_month(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.col("line_no").cast("long").alias("b")).alias("_arrival"))
     merged = merge.keep_last(existing.unionByName(new), ["_arrival"],
                              ["value", "unit", "extracted_at", "period_verified", "_arrival"])
-    return merged.select(*merge.KEY, F.make_date("ref_year", "ref_month", F.lit(1)).alias("period"), "value", "unit",
-                         "extracted_at", "period_verified", (F.col("_arrival.src") == 1).alias("is_new"))
+    compiled = merged.select(*merge.KEY, F.make_date("ref_year", "ref_month", F.lit(1)).alias("period"), "value", "unit",
+                             "extracted_at", "period_verified", (F.col("_arrival.src") == 1).alias("is_new"))
+    return VersionedTable(spark, new_output_dir(spark, "compiled-table")).commit(compiled, "all month runs")
 
 
 # --------------------------------------------------------------------------- latest mode
@@ -454,10 +457,11 @@ def run_reports(t: Tables, statuses: DataFrame) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: target, mode, publishers by status in registry order, new rows, duration, end time and JSON."""
     t = Tables(spark, tables_dir)
-    return _summaries(run_reports(t, run_statuses(t)))
+    return run_summaries(run_reports(t, run_statuses(t)))
 
 
-def _summaries(r: DataFrame) -> DataFrame:
+def run_summaries(r: DataFrame) -> DataFrame:
+    """The summary of each run, also as one JSON text."""
     body = F.struct("target_month", "target_year", "mode", "auto_mode", "successful", "delayed", "failed",
                     "new_rows", "duration_seconds", F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"))
     return r.select("run_id", "target_month", "target_year", "mode", "auto_mode", "successful", "delayed", "failed",

@@ -7,6 +7,7 @@ Parquet column pruning and filter pushdown reach the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _I, _L, _D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -67,13 +68,37 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables of one folder, by attribute."""
+    """Lazy access to the input tables of one folder, by attribute; tables given by name take their place."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, **given: DataFrame):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.given = given
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        return self.given[name] if name in self.given else read_table(self.spark, self.tables_dir, name)
+
+
+class RunTables(Tables):
+    """The tables of a folder as far as they concern one collector run.
+
+    The run's id filters the scans of requests and captures.  Bulletins are
+    found by capture, and as a run's captures have ids close to each other,
+    their range lets the scans of words and page text skip most files.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, run_id: int):
+        super().__init__(spark, tables_dir)
+        self.run_id = run_id
+        self.first, self.last = self.captures.agg(F.min("capture_id"), F.max("capture_id")).first()
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = super().__getattr__(name)
+        if name in ("run_requests", "captures"):
+            return table.filter(F.col("run_id") == self.run_id)
+        if name in ("pdf_words", "pdf_text"):
+            near = table.filter(F.col("capture_id").between(F.lit(self.first), F.lit(self.last)))
+            return near.join(self.captures.select("capture_id"), "capture_id", "left_semi")
+        return table
