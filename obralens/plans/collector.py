@@ -23,6 +23,8 @@ grows (captures, words, lines, elements) is joined on ``capture_id`` or on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,11 @@ def _page_strategy() -> F.Column:
     return F.arrays_overlap(F.col("value_rules"), F.array(*[F.lit(s) for s in PAGE_STRATEGIES]))
 
 
+def _own_strategy(t: Tables) -> F.Column:
+    """Whether a publisher uses a value strategy that came with the tables rather than with the library."""
+    return F.arrays_overlap(F.col("value_rules"), F.array(*map(F.lit, t.strategies)).cast("array<string>"))
+
+
 def _period_checked() -> F.Column:
     """False for publishers whose month marker names no year, so any month's page passes it."""
     no_year = (F.col("availability_rule") == "visible_marker") & ~F.coalesce(
@@ -76,19 +83,19 @@ def _no_value_reason(otherwise: str) -> F.Column:
             .otherwise(F.lit(otherwise)))
 
 
-def value_bearing(caps: DataFrame) -> DataFrame:
-    """Captures that can carry a value: pages of page publishers, documents of the others."""
+def value_bearing(t: Tables, caps: DataFrame) -> DataFrame:
+    """Captures that can carry a value: pages of page publishers, documents of the others, all for own strategies."""
     looks_like_doc = F.lower("url").contains(".pdf") | (F.col("availability_rule") == "document_response")
     page_pub = _page_strategy()
     keep = (page_pub & F.col("has_html")) | (~page_pub & (is_document() | (
         (fetch_failed() | (F.col("http_status") != 200)) & looks_like_doc)))
-    return caps.filter(keep)
+    return caps.filter(keep | _own_strategy(t))
 
 
 def _nodes_of(t: Tables, caps: DataFrame) -> DataFrame:
     """Element table of the pages among ``caps``, parsed once for all steps of a job."""
-    pages = caps.filter("has_html").select("capture_id").distinct()
-    return page_nodes(t.captures.join(pages, "capture_id", "left_semi"))
+    pages = caps.filter("has_html").select("capture_id", "source_id").distinct()
+    return page_nodes(t.captures.join(pages, ["capture_id", "source_id"], "left_semi"))
 
 
 # --------------------------------------------------------------------------- value extraction
@@ -142,39 +149,52 @@ def _page_values(nodes: DataFrame, caps: DataFrame, checks: DataFrame | None = N
             .unionByName(table.select("capture_id", "value", F.lit("table_cell_value").alias("strategy"))))
 
 
-def _best_value(caps: DataFrame, candidates: DataFrame) -> DataFrame:
+def _own_values(t: Tables, caps: DataFrame) -> list[DataFrame]:
+    """Values of the strategies that came with the tables, each from the captures of publishers that use it."""
+    return [find(t, caps.filter(uses(name))).select("capture_id", "value", F.lit(name).alias("strategy"))
+            for name, find in t.strategies.items()]
+
+
+def _best_value(caps: DataFrame, *candidates: DataFrame) -> DataFrame:
     """Per capture: the yielding strategy that comes first in its publisher's order."""
-    ranked = candidates.filter(F.col("value").isNotNull()).join(
-        caps.select("capture_id", "value_rules"), "capture_id").withColumn(
-        "_rank", F.array_position("value_rules", F.col("strategy")))
-    return ranked.groupBy("capture_id").agg(
+    found = reduce(DataFrame.unionByName, candidates)
+    ranked = found.filter(F.col("value").isNotNull()).join(
+        caps.select("capture_id", "source_id", "value_rules"), "capture_id").withColumn(
+        "_rank", F.array_position("value_rules", F.col("strategy"))).filter("_rank > 0")
+    return ranked.groupBy("capture_id", "source_id").agg(
         F.min_by(F.struct("value", "strategy"), "_rank").alias("_b")).select(
-        "capture_id", F.col("_b.value").alias("value"), F.col("_b.strategy").alias("strategy"))
+        "capture_id", "source_id", F.col("_b.value").alias("value"), F.col("_b.strategy").alias("strategy"))
 
 
 def extracted_values(t: Tables, caps: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every value-bearing capture of ``caps`` with its value and strategy, or the reason it has none."""
-    caps = value_bearing(caps)
-    candidates = _layout_values(t, caps).unionByName(_text_values(t, caps)).unionByName(_page_values(nodes, caps))
-    best = materialize(_best_value(caps, candidates))
-    out = caps.join(best, "capture_id", "left")
+    caps = value_bearing(t, caps)
+    best = materialize(_best_value(caps, _layout_values(t, caps), _text_values(t, caps), _page_values(nodes, caps), *_own_values(t, caps)))
+    out = caps.join(best, ["capture_id", "source_id"], "left")
     reason = F.when(F.col("value").isNull(), _no_value_reason("no_value"))
     return out.select("capture_id", "run_id", "source_id", F.col("doc_period").alias("period"), "fetched_at",
                       "series", "unit", "value", "strategy", reason.alias("reason"))
 
 
-def extract_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every capture with the value of its publisher's first strategy that yields, else the reason why none did."""
-    t = Tables(spark, tables_dir)
+def capture_values(t: Tables) -> DataFrame:
+    """Every capture of ``t`` with the value of its publisher's first strategy that yields, else the reason why none did.
+
+    Publishers may use strategies of their own, given to ``t`` by name.
+    """
     caps = _captures(t)
     found = extracted_values(t, caps, _nodes_of(t, caps.filter(_page_strategy()))).drop("fetched_at")
-    others = caps.join(found.select("capture_id"), "capture_id", "left_anti")
+    others = caps.join(found.select("capture_id", "source_id"), ["capture_id", "source_id"], "left_anti")
     return found.unionByName(others.select(
         "capture_id", "run_id", "source_id", F.col("doc_period").alias("period"), "series", "unit",
         F.lit(None).cast(found.schema["value"].dataType).alias("value"), F.lit(None).cast("string").alias("strategy"),
         _no_value_reason("not_a_value_page").alias("reason")))
 
 
+def extract_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every capture with the value that its publisher's strategies find, else the reason why none did."""
+    return capture_values(Tables(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------- availability evidence
 
 def _evidence(nodes: DataFrame, caps: DataFrame, checks: DataFrame) -> DataFrame:
@@ -325,20 +345,20 @@ def latest_results(t: Tables) -> DataFrame:
     caps = _latest_captures(t)
     nodes = _nodes_of(t, caps)
     found = latest_periods(t, caps, nodes)
-    caps = materialize(value_bearing(caps).join(found.select("run_id", "source_id", "latest_period"),
+    caps = materialize(value_bearing(t, caps).join(found.select("run_id", "source_id", "latest_period"),
                                                         ["run_id", "source_id"])
                        .withColumn("period_checked", _period_checked()))
-    doc_vals = materialize(_best_value(caps, _layout_values(t, caps).unionByName(_text_values(t, caps))))
+    doc_vals = materialize(_best_value(caps, _layout_values(t, caps), _text_values(t, caps), *_own_values(t, caps)))
     # A publisher whose marker names no year cannot tell months apart: as the collector
     # does, its current bulletin is labelled with the discovered month, flagged unverified.
     doc_vals = doc_vals.join(caps.select("capture_id", "run_id", "source_id", "doc_period", "latest_period",
-                                         "fetched_at", "period_checked"), "capture_id").filter(
+                                         "fetched_at", "period_checked"), ["capture_id", "source_id"]).filter(
         (F.col("doc_period") == F.col("latest_period")) | ~F.col("period_checked")).withColumn(
         "period_verified", F.coalesce(F.col("doc_period") == F.col("latest_period"), F.lit(False)))
     table_checks = caps.filter(uses("table_cell_value")).select("capture_id", F.col("latest_period").alias("period")) \
         .filter(F.col("period").isNotNull())
     page_vals = materialize(_best_value(caps, _page_values(nodes, caps, table_checks))).join(
-        caps.select("capture_id", "run_id", "source_id", "fetched_at", "period_checked"), "capture_id")
+        caps.select("capture_id", "run_id", "source_id", "fetched_at", "period_checked"), ["capture_id", "source_id"])
     vals = doc_vals.select("run_id", "source_id", "value", "strategy", "fetched_at", "period_verified").unionByName(
         page_vals.select("run_id", "source_id", "value", "strategy", "fetched_at",
                          F.col("period_checked").alias("period_verified")))

@@ -19,7 +19,7 @@ LEGACY_HEADER = "Estado,Mes,Ano,Data_Extracao,Projeto,Valor,Unidade"
 DEFAULT_UNIT = "R$/m²"
 
 _ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
-_POINT_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
+POINT_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
 _INT = r"^[+-]?\d+$"
 
 # Array of latest-mode results as the collector writes them.
@@ -47,11 +47,11 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _to_int(c):
+def to_int(c):
     return F.when(c.rlike(_INT), c.try_cast("int"))
 
 
-def _to_timestamp(c):
+def to_timestamp(c):
     return F.when(c.rlike(_ISO_TIMESTAMP), F.regexp_replace(c, " ", "T").try_cast("timestamp_ntz"))
 
 
@@ -64,12 +64,12 @@ def parse_compiled_lines(files: DataFrame) -> DataFrame:
     parsed = lines.select(
         "file_id", "modified_at", "line_no", "line", F.size(f).alias("n_fields"),
         F.get(f, 0).alias("source_id"),
-        _to_int(F.get(f, 1)).alias("ref_month"),
-        _to_int(F.get(f, 2)).alias("ref_year"),
+        to_int(F.get(f, 1)).alias("ref_month"),
+        to_int(F.get(f, 2)).alias("ref_year"),
         F.get(f, 3).alias("series"),
-        F.when(F.get(f, 4).rlike(_POINT_DECIMAL), F.get(f, 4).try_cast("double")).alias("value"),
+        F.when(F.get(f, 4).rlike(POINT_DECIMAL), F.get(f, 4).try_cast("double")).alias("value"),
         F.get(f, 5).alias("unit"),
-        _to_timestamp(F.get(f, 6)).alias("extracted_at"),
+        to_timestamp(F.get(f, 6)).alias("extracted_at"),
     )
     reason = (
         F.when(F.col("n_fields") != 7, F.lit("field_count"))
@@ -138,18 +138,18 @@ def import_legacy_outputs(files: DataFrame) -> DataFrame:
     from_csv = legacy.select(
         "file_id", F.col("line_no").alias("ordinal"),
         F.get(f, 0).alias("source_id"),
-        _to_int(F.get(f, 1)).alias("ref_month"),
-        _to_int(F.get(f, 2)).alias("ref_year"),
+        to_int(F.get(f, 1)).alias("ref_month"),
+        to_int(F.get(f, 2)).alias("ref_year"),
         F.get(f, 4).alias("series"),
         F.get(f, 5).try_cast("double").alias("value"),
         F.get(f, 6).alias("unit"),
-        _to_timestamp(F.get(f, 3)).alias("extracted_at"),
+        to_timestamp(F.get(f, 3)).alias("extracted_at"),
     )
     from_json = latest_result_elements(files).filter(F.col("status") == "success").select(
         "file_id", F.col("pos").alias("ordinal"), F.col("estado").alias("source_id"),
         F.col("mes_referencia").alias("ref_month"), F.col("ano_referencia").alias("ref_year"),
         F.col("projeto").alias("series"), F.col("valor").alias("value"),
-        F.lit(DEFAULT_UNIT).alias("unit"), _to_timestamp(F.col("data_extracao")).alias("extracted_at"),
+        F.lit(DEFAULT_UNIT).alias("unit"), to_timestamp(F.col("data_extracao")).alias("extracted_at"),
     )
     out = from_csv.unionByName(from_json)
     return out.filter(

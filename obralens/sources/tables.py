@@ -6,6 +6,8 @@ Parquet column pruning and filter pushdown reach the files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +54,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+Strategy = Callable[["Tables", DataFrame], DataFrame]
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -68,11 +73,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables of one folder, by attribute; tables given by name take their place."""
+    """Lazy access to the input tables of one folder, by attribute; tables given by name take their place.
+
+    ``strategies`` adds ways to find a value, for publishers whose ``value_rules``
+    name them: each is a function of these tables and of the captures to look
+    at, joined to their publisher's rules, that returns ``capture_id`` and ``value``.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, **given: DataFrame):
+    def __init__(self, spark: SparkSession, tables_dir: str, strategies: dict[str, Strategy] | None = None, **given: DataFrame):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.strategies = strategies or {}
         self.given = given
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -89,8 +100,8 @@ class RunTables(Tables):
     their range lets the scans of words and page text skip most files.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, run_id: int):
-        super().__init__(spark, tables_dir)
+    def __init__(self, spark: SparkSession, tables_dir: str, run_id: int, **more):
+        super().__init__(spark, tables_dir, **more)
         self.run_id = run_id
         self.first, self.last = self.captures.agg(F.min("capture_id"), F.max("capture_id")).first()
 
