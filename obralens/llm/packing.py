@@ -9,6 +9,7 @@ one run of tokens that is cut at every full sequence.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -27,13 +28,20 @@ from obralens.session import make_importable
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 AXES, AXIS_BITS = 4, 9
 SPREAD_BITS = 20  # below the curve's bits: tells documents at one place apart
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+RANGES = 1024  # stretches whose cuts the sample tells; beyond that each is divided further
+
+
+def _vocabulary(folder: str) -> tuple[bytes, tuple[tuple[str, int], ...]]:
+    """The rank file, and the added tokens, which are one id wherever their string stands in a text."""
+    with open(os.path.join(folder, RANKS), "rb") as ranks, open(os.path.join(folder, TOKENIZER), encoding="utf-8") as tokenizer:
+        return ranks.read(), tuple((t["content"], t["id"]) for t in json.load(tokenizer)["added_tokens"])
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens={},
+def _encoding(vocabulary: tuple[bytes, tuple[tuple[str, int], ...]]) -> tiktoken.Encoding:
+    pairs = (line.split() for line in vocabulary[0].splitlines() if line)
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens=dict(vocabulary[1]),
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -69,11 +77,11 @@ def hilbert_place(cells: np.ndarray, bits: int) -> np.ndarray:
     return code
 
 
-def _encode(texts: pa.Array, ranks: bytes, end_id: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _encode(texts: pa.Array, vocabulary: tuple, end_id: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Token ids of each text with the end id, and the mean coordinates of its ids."""
-    encoding = _encoding(ranks)
+    encoding = _encoding(vocabulary)
     project = _projection(max(encoding.n_vocab, end_id + 1))
-    ids = [np.append(encoding.encode_to_numpy(t.as_py() or "", disallowed_special=()), np.uint32(end_id)) for t in texts]
+    ids = [np.append(encoding.encode_to_numpy(t.as_py() or "", allowed_special="all"), np.uint32(end_id)) for t in texts]
     flat, sizes = np.concatenate(ids).astype(np.int64), np.array([len(i) for i in ids])
     starts = np.cumsum(sizes) - sizes
     sums = np.stack([np.add.reduceat(project[flat, axis], starts, dtype=np.float64) for axis in range(AXES)], axis=1)
@@ -105,25 +113,26 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with its end id, ``sequence_id`` and the piece's ``offset`` there.  Only the
     last sequence of a stretch, of about ``stretch_tokens`` tokens, isn't full.
     A null or empty text is its end id alone; rows that repeat an id are packed
-    one by one.  The vocabulary is a rank file in ``tokenizer_dir``, by default
-    the folder that TOKENIZER_DIR names.
+    one by one.  The vocabulary, a rank file and the tokenizer's added tokens, lies
+    in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
     make_importable(spark)
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    vocabulary = spark.sparkContext.broadcast(_vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"]))
     kind = docs.schema[id_col].dataType
     rows = docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
 
-    # Scales of the axes and cuts between stretches come from a sample of 48 documents or more a stretch.
+    # Scales of the axes and cuts between ranges come from a sample of some 48 documents a range, 50,000 at the most.
     size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     stretches = max(1, round(size[1] / 2.5 / stretch_tokens))
-    one_in = max(1, size[0] // (48 * stretches + 1000))
+    ranges = min(stretches, RANGES)
+    within = -(-stretches // ranges)  # stretches of equal width that divide each range
+    one_in = max(1, size[0] // (48 * ranges + 1000))
 
     def measured(batches):
         for batch in batches:
             if len(batch):
-                ids, means = _encode(batch.column("text"), ranks.value, end_id)
+                ids, means = _encode(batch.column("text"), vocabulary.value, end_id)
                 yield pa.RecordBatch.from_pydict({"tokens": [len(i) for i in ids], "spread": batch.column("spread")}
                                                  | {f"m{a}": means[:, a] for a in range(AXES)})
 
@@ -143,17 +152,25 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     placed = keys(means, sample["spread"].to_numpy(np.int64))
     order = np.argsort(placed)
     upto = np.cumsum(sample["tokens"].to_numpy()[order])
-    cuts = placed[order][np.searchsorted(upto, upto[-1] * np.arange(1, stretches) / stretches)] if len(upto) else placed
+    cuts = placed[order][np.searchsorted(upto, upto[-1] * np.arange(1, ranges) / ranges)] if len(upto) else placed
+
+    top = 1 << AXES * AXIS_BITS + SPREAD_BITS
+    edges_of = np.concatenate([[0], cuts, [top]]).astype(np.int64)
+
+    def stretch_of(key: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(cuts, key)
+        low, width = edges_of[at], np.maximum(edges_of[at + 1] - edges_of[at], 1)
+        return at * within + np.minimum((key - low) / width * within, within - 1).astype(np.int64)
 
     def encoded(batches):
         for batch in batches:
             for first in range(0, len(batch), 1024):
                 part = batch.slice(first, 1024)
-                ids, means = _encode(part.column("text"), ranks.value, end_id)
+                ids, means = _encode(part.column("text"), vocabulary.value, end_id)
                 key = keys(means, part.column("spread").to_numpy())
-                wide = np.uint16 if _encoding(ranks.value).n_vocab <= 1 << 16 > end_id else np.uint32
+                wide = np.uint16 if _encoding(vocabulary.value).n_vocab <= 1 << 16 > end_id else np.uint32
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(np.searchsorted(cuts, key)), pa.array(key),
+                    [part.column("id"), pa.array(stretch_of(key)), pa.array(key),
                      pa.array([i.astype(wide).tobytes() for i in ids], pa.binary()), pa.array([len(i) for i in ids])],
                     names=["id", "stretch", "key", "ids", "tokens"])
 

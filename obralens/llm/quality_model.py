@@ -127,8 +127,8 @@ def train_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([text_features(t).tobytes() for t in texts])
 
-    rows = (docs.join(F.broadcast(chosen), quoted(id_col) == F.col("id"))
-            .select("id", "good", features(quoted(text_col)).alias("features")).toPandas().sort_values(["good", "id"]))
+    rows = (docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text")).join(F.broadcast(chosen), "id")
+            .select("id", "good", features("text").alias("features")).toPandas().sort_values(["good", "id"]))
     stacked = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, N_FEATURES)
     good = rows["good"].to_numpy(bool)
     return fit_quality(stacked[good], stacked[~good])

@@ -31,41 +31,72 @@ DECAY = 0.7  # weight of a triple for each letter that it skips
 # Places of a triple's second and third letter after its first.
 STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 LETTERS = 64
+EDGE = 63  # stands before and after words that are too short to have three letters in a row to tell them by
+SHORT = 3
 SKIPPED = 255
 RIDGE = 0.01  # keeps the curve finite where scores tell all toxic texts apart
 BLOCK = 1 << 20
+WIDE = 0x2E80  # from here on scripts write a syllable or a word with one character
 
 
 def _letter_table() -> np.ndarray:
-    """A code for every character: 0 ends a word, 1 to 63 are letters without case, others are skipped.
+    """A code for every character up to U+1FFFF: 0 ends a word, 1 to 62 are letters without case, others are skipped.
 
-    Accented Latin letters get codes of their own; letters of other scripts share what is left.
+    Compatible forms, as full-width letters, count as their plain letter.
+    Accented Latin letters get codes of their own, and letters of other
+    scripts share what is left.  Signs of East Asian scripts end a word.
     """
-    table = np.full(0x3000, SKIPPED, np.uint8)
+    table = np.full(0x20000, SKIPPED, np.uint8)
     codes = {chr(97 + i): i + 1 for i in range(26)}
-    for point in range(0x3000):
-        low = chr(point).lower()[0]
-        if chr(point).isspace() or point == 0:
+    for point in range(0x20000):
+        low = unicodedata.normalize("NFKC", chr(point))[0].lower()[0]
+        kind = unicodedata.category(low)
+        if chr(point).isspace() or point == 0 or 0x3000 <= point < 0xFF00 and kind[0] == "P":
             table[point] = 0
-        elif unicodedata.category(low).startswith("L"):
-            table[point] = codes.setdefault(low, len(codes) + 1 if len(codes) < 58 else 59 + ord(low) % 5)
+        elif kind[0] == "L":
+            if ord(low) >= WIDE:
+                table[point] = _mixed(np.array([ord(low)]))[0]
+            else:
+                table[point] = codes.setdefault(low, len(codes) + 1 if len(codes) < 58 else 59 + ord(low) % 4)
     return table
 
 
+def _mixed(points: np.ndarray, by: int = 40_503) -> np.ndarray:
+    """A letter code drawn from the whole range by a character's number."""
+    return (points.astype(np.int64) * by >> 7) % (EDGE - 1) + 1
+
+
 TABLE = _letter_table()
 
 
-def letter_codes(text: str) -> np.ndarray:
-    """Letter codes of a text, with 0 before, between and after its words; spelled-out words are closed up."""
+def _plain_codes(text: str) -> np.ndarray:
+    """Letter codes of a text, two for each character that stands for a syllable or a word."""
     points = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)
     codes = TABLE[np.minimum(points, len(TABLE) - 1)]
-    codes = codes[codes != SKIPPED]
+    beyond = points >= len(TABLE)
+    if beyond.any():
+        codes[beyond] = _mixed(points[beyond])
+    wide = (points >= WIDE) & (codes != 0) & (codes != SKIPPED) & ((points < 0xFF00) | (points > 0xFFEF))
+    if wide.any():
+        at = np.nonzero(wide)[0]
+        codes = np.insert(codes, at + 1, _mixed(points[at], 25_117))
+    return codes[codes != SKIPPED]
+
+
+def letter_codes(text: str) -> np.ndarray:
+    """Letter codes of a text, with 0 before, between and after its words.
+
+    Spelled-out words are closed up, and short words get a mark at both ends.
+    """
+    codes = _plain_codes(text)
     codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
     if len(codes) > 4:  # a gap between two single letters: both places two further on are gaps too
         gap = np.zeros(len(codes), bool)
         gap[2:-2] = (codes[2:-2] == 0) & (codes[:-4] == 0) & (codes[4:] == 0)
         codes = codes[~gap]
-    return codes.astype(np.int32)
+    ends = np.nonzero(codes == 0)[0]
+    short = np.nonzero(np.diff(ends) <= SHORT + 1)[0]
+    return np.insert(codes, np.concatenate([ends[short] + 1, ends[short + 1]]), EDGE).astype(np.int32)
 
 
 def triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -233,7 +264,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, prior: float, landmarks: i
     codes = [letter_codes(t).astype(np.uint8) for t in texts]
     pool: dict[bytes, bytes] = {}  # one object for each distinct word
     bags = [{pool.setdefault(w, w) for w in _spelled(c)} for c in codes]
-    held = [Counter(w for bag, t in zip(bags, toxic) if t == side for w in bag if len(w) > 3) for side in (True, False)]
+    held = [Counter(w for bag, t in zip(bags, toxic) if t == side for w in bag) for side in (True, False)]
     n = [max(1, int(toxic.sum())), max(1, int((~toxic).sum()))]
     # How much more often toxic texts hold a word than the others, in standard deviations.
     lift = {w: (c / n[0] - held[1][w] / n[1]) / np.sqrt((c + held[1][w]) / (n[0] + n[1]) * (1 / n[0] + 1 / n[1]))
@@ -277,19 +308,15 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, prior: float, landmarks: i
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", sample: int = 1500, max_chars: int = 100_000) -> ToxicityModel:
-    """Fit a model on ``sample`` toxic and twice as many other labelled texts at the most.
-
-    Texts of more than ``max_chars`` characters are left out of the sample;
-    scoring reads texts of any length.
-    """
+                   label_col: str = "toxic", sample: int = 1500) -> ToxicityModel:
+    """Fit a model on ``sample`` toxic and twice as many other labelled texts at the most, each by its distinct words."""
     sides = labels.groupBy((quoted(label_col) == 1).alias("toxic")).count().collect()
     count = {r["toxic"]: r["count"] for r in sides}
     ids = [hash_sample(labels.filter(quoted(label_col) == side), id_col, n).withColumn("toxic", F.lit(side == 1))
            for side, n in ((1, sample), (0, 2 * sample))]
-    words = F.array_distinct(F.split(F.lower(F.coalesce(quoted(text_col), F.lit(""))), "[\\x20\\x09-\\x0D]+"))
-    rows = (docs.filter(F.coalesce(F.length(quoted(text_col)), F.lit(0)) <= max_chars)
-            .join(F.broadcast(ids[0].union(ids[1])), quoted(id_col) == F.col("id"))
+    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), "[\\x20\\x09-\\x0D]+"))
+    rows = (docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
+            .join(F.broadcast(ids[0].union(ids[1])), "id")
             .select("id", "toxic", F.concat_ws(" ", words).alias("words")).toPandas().sort_values("id"))
     prior = count.get(True, 0) / max(1, count.get(True, 0) + count.get(False, 0))
     return fit_toxicity(list(rows["words"]), rows["toxic"].to_numpy(bool), prior)
