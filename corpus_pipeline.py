@@ -50,10 +50,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id; documents without an id stay."""
-    found = simhash.near_duplicates(docs.select("doc_id", "text"))
-    copies = written(found.filter("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*[quoted(c) for c in docs.columns])
+    """One document of each group of near copies: that with the smallest id, then the smallest hash of its text.
+
+    Rows are told apart by id and text.  So a row that repeats another goes, and
+    where an id repeats with two texts, only a text that is a copy goes.  A
+    document without an id stays if no other of its group has one.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("same"))
+    found = simhash.near_duplicates(docs.select(row.alias("row"), "text"), id_col="row")
+    rows = written(found.groupBy("row").agg(F.count("*").alias("n"), F.first("component_id").alias("first")), "near-copies")
+    keyed = docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("doc"), row.alias("row"))
+    once = keyed.join(rows.filter("n > 1 or row != first").select("row"), "row", "left_anti")
+    repeated = keyed.join(rows.filter("n > 1 and row = first").select("row"), "row", "left_semi").dropDuplicates(["row"])
+    return once.select("doc.*").union(repeated.select("doc.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
