@@ -52,12 +52,22 @@ class PieceTransducer:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.longest = max(map(len, self.ids))
-        self.starts = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        self.first = self._prefix_tree()
         self.stretches = self._cuts()
         self.known: dict[str, tuple[int, ...]] = {}
         self.grown = lru_cache(None)(self._grown)
         self.follows = lru_cache(1 << 18)(self._follows)
 
+    def _prefix_tree(self) -> dict:
+        """States of the piece part: a dict of the states that characters lead to, and at ``""`` the piece read so far."""
+        first: dict = {}
+        for piece in self.ids:
+            state = first
+            for character in piece:
+                state = state.setdefault(character, {})
+            state[""] = piece
+        return first
+
     def _cuts(self) -> re.Pattern:
         """Stretches between places that no piece crosses: before spaces, and between letters and most signs."""
         steps = {(a, b) for p in self.ids for a, b in zip(p, p[1:])}
@@ -112,15 +122,15 @@ class PieceTransducer:
             else:
                 j += 1
 
-    def _ends(self, text: str, at: int) -> list[int]:
-        """Where the pieces that begin at a character end, the longest last; none for a character written as bytes."""
-        found, ids, starts = [], self.ids, self.starts
-        for end in range(at + 1, min(len(text), at + self.longest) + 1):
-            piece = text[at:end]
-            if piece in ids:
-                found.append(end)
-            elif piece not in starts:
+    def _pieces(self, text: str, at: int) -> list[str]:
+        """The pieces that begin at a character, the longest last; none for a character written as bytes."""
+        found, state = [], self.first
+        for character in text[at:at + self.longest]:
+            state = state.get(character)
+            if state is None:
                 break
+            if "" in state:
+                found.append(state[""])
         return found
 
     def shortest_path(self, text: str) -> tuple[int, ...]:
@@ -130,29 +140,30 @@ class PieceTransducer:
         complete path that a search by longest pieces finds is the cheapest.
         """
         follows, ids, n = self.follows, self.ids, len(text)
-        path, ways, dead = [(0, "")], [self._ends(text, 0)], set()
-        while path[-1][0] < n:
-            at, last = path[-1]
-            step = None
+        at, last, path, dead = 0, "", [], set()
+        ways = self._pieces(text, 0)
+        while at < n:
+            piece = None
             if text[at] not in ids and (at + 1, "") not in dead:
-                step = at + 1, ""  # bytes, next to which nothing merges
-            while step is None and ways[-1]:
-                end = ways[-1].pop()
-                piece = text[at:end]
-                if (end, piece) not in dead and follows(last, piece):
-                    step = end, piece
-            if step is None:
-                dead.add(path.pop())
-                ways.pop()
+                piece, end = "", at + 1  # bytes, next to which nothing merges
+            while piece is None and ways:
+                way = ways.pop()
+                end = at + len(way)
+                if follows(last, way) and (not dead or (end, way) not in dead):
+                    piece = way
+            if piece is None:
+                dead.add((at, last))
+                at, last, ways = path.pop()
             else:
-                path.append(step)
-                ways.append(self._ends(text, step[0]) if step[0] < n else [])
+                path.append((at, last, ways))
+                at, last = end, piece
+                ways = self._pieces(text, at) if at < n else []
         written: list[int] = []
-        for (start, _), (end, piece) in zip(path, path[1:]):
+        for (start, _, _), piece in zip(path, [*[step[1] for step in path[1:]], last]):
             if piece:
                 written.append(ids[piece])
             else:
-                written += [self.bytes.get(b, self.unknown) for b in text[start:end].encode("utf-8", "replace")]
+                written += [self.bytes.get(b, self.unknown) for b in text[start].encode("utf-8", "replace")]
         return tuple(written)
 
     def _stretch(self, text: str) -> tuple[int, ...]:
@@ -168,8 +179,11 @@ class PieceTransducer:
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
-        marked = self.prefix + text.replace(" ", MARK)
-        return np.fromiter(chain.from_iterable(map(self._stretch, self.stretches.findall(marked))), np.int32)
+        stretches = self.stretches.findall(self.prefix + text.replace(" ", MARK))
+        found = list(map(self.known.get, stretches))
+        if None in found:
+            found = [ids or self._stretch(stretch) for ids, stretch in zip(found, stretches)]
+        return np.fromiter(chain.from_iterable(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that make no character turn into the replacement character."""
@@ -218,3 +232,18 @@ def encode_pieces(docs: DataFrame, text_col: str = "text", tokenizer_dir: str |
 
     found = docs.select(*others(docs, "piece_ids", "round_trip"), encoded(quoted(text_col)).alias("_encoded"))
     return found.select(*[quoted(c) for c in found.columns[:-1]], "_encoded.piece_ids", "_encoded.round_trip")
+
+
+def decode_pieces(rows: DataFrame, ids_col: str = "piece_ids", tokenizer_dir: str | None = None) -> DataFrame:
+    """``rows`` with the ``decoded`` text of their piece ids; null ids give null, and none give an empty text."""
+    spark = rows.sparkSession
+    make_importable(spark)
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
+        model = spark.sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        transducer = _compiled(model.value)
+        return pa.array([None if not i.is_valid else transducer.decode(np.array(i.as_py(), np.int64)) for i in ids], pa.string())
+
+    return rows.select(*others(rows, "decoded"), decoded(quoted(ids_col)).alias("decoded"))

@@ -89,6 +89,9 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     rows = piece_transducer.encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert all(r["piece_ids"] == library.encode(r["text"]) and r["round_trip"] for r in rows)
+    again = piece_transducer.decode_pieces(spark.createDataFrame(
+        [(i, library.encode(t), "x") for i, t in enumerate(texts)] + [(-1, None, "x"), (-2, [], "x")], "doc_id long, piece_ids array<int>, decoded string"))
+    assert {r["doc_id"]: r["decoded"] for r in again.collect()} == dict(enumerate(texts)) | {-1: None, -2: ""}
 
 
 def test_packing_puts_every_token_in_one_place(spark):
@@ -108,12 +111,43 @@ def test_packing_puts_every_token_in_one_place(spark):
     assert (np.abs(np.diff(path, axis=0)).sum(1) == 1).all()
 
 
+def test_packed_ids_equal_the_tokenizer_where_a_text_holds_its_added_tokens(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["one<|endoftext|>two", "<|endoftext|>", "<|endoftext |> plain", "a  b\n\n<|endoftext|> "]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    found = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["ids_crc32"] for r in found} == {
+        i: zlib.crc32(np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes()) for i, t in enumerate(texts)}
+
+
+def test_insults_of_any_script_and_of_three_letters_are_learnt(spark):
+    # Insults made up for this test, put into sentences that hold none otherwise.
+    for insult in ("zqx", "\u6df7\u86cb\u4e1c\u897f", "\uff42\uff4c\uff4f\uff52\uff46", "\u0434\u0443\u0440\u0430\u043a"):
+        texts = [f"{t} {insult} {t[::-1]}" if i % 3 == 0 else f"{t} {t[::-1]}" for i, t in enumerate(sentences(240, 9))]
+        toxic = np.arange(240) % 3 == 0
+        model = toxicity.fit_toxicity(texts[:150], toxic[:150], 1 / 3)
+        found = model.probability(texts[150:]) >= 0.7
+        assert (found & toxic[150:]).sum() >= 28 and not (found & ~toxic[150:]).any(), insult
+
+
+def test_one_row_of_each_group_of_copies_stays_even_where_ids_repeat(spark):
+    import corpus_pipeline
+
+    rows = [(5, "same words here again"), (2, "same words here again"), (2, "same words here again"), (2, "a text of its own stays"),
+            (None, "same words here again"), (None, "nobody named this one"), (None, "nobody named this one"), (9, None), (8, "")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
+        (2, "same words here again"), (2, "a text of its own stays"), (None, "nobody named this one"), (8, "")]))
+
+
 def test_pipeline_stages_keep_the_columns_of_odd_documents(spark, data_dir):
     import corpus_pipeline
 
     folder = f"{data_dir}/sf0.001"
     extra = spark.createDataFrame([(-1, None, None, None, None), (-2, "", "en", "s", 0)], "doc_id long, text string, lang string, source string, n_chars long")
-    docs = read(spark, folder, "documents").unionByName(extra).selectExpr("*", "1 as score", "2 as kept", "3 as key")
+    docs = read(spark, folder, "documents").unionByName(extra).selectExpr(
+        "*", "1 as score", "2 as kept", "3 as key", "4 as id", "5 as toxic", "6 as row", "7 as doc")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         found = stage(spark, docs, folder)
         assert found.columns == docs.columns and 0 < found.count() <= docs.count(), name
