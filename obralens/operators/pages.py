@@ -30,14 +30,19 @@ def page_text(html) -> F.Column:
 
 def period_mentions(captures: DataFrame) -> DataFrame:
     """Distinct word/year mentions per page, first spelling kept, numbered by first position."""
-    pages = captures.filter(F.col("html").isNotNull()).select("capture_id", page_text(F.col("html")).alias("t"))
+    pages = captures.filter(F.col("html").isNotNull()).select("capture_id", page_text(F.col("html")).alias("text"))
+    return text_mentions(pages)
+
+
+def text_mentions(texts: DataFrame) -> DataFrame:
+    """Distinct word/year mentions in each ``text``, which is plain and may hold any signs."""
     pat = F.lit(MENTION)
-    found = pages.select(
+    found = texts.select(
         "capture_id",
         F.posexplode(F.arrays_zip(
-            F.regexp_extract_all("t", pat, 0).alias("m"),
-            F.regexp_extract_all("t", pat, 1).alias("w"),
-            F.regexp_extract_all("t", pat, 2).alias("y"),
+            F.regexp_extract_all("text", pat, 0).alias("m"),
+            F.regexp_extract_all("text", pat, 1).alias("w"),
+            F.regexp_extract_all("text", pat, 2).alias("y"),
         )).alias("pos", "z"),
     )
     key = F.lower(F.regexp_replace(F.col("z.m"), r"(?U)\s", ""))

@@ -66,7 +66,8 @@ def match_marker(nodes: DataFrame, checks: DataFrame) -> DataFrame:
     ``checks`` has one row per (capture_id, period) to test with
     ``availability_rule`` and ``marker_template``.  Visible-marker pages need
     the first deepest match to be visible; row-marker pages need a table row
-    or cell naming the month.  Returns (capture_id, period, found,
+    or cell naming the month.  A marker's pattern is tried only on elements that
+    name its month.  Returns (capture_id, period, found,
     visible, published, node_id).
     """
     c = checks.withColumn("_pat", F.when(
@@ -74,8 +75,12 @@ def match_marker(nodes: DataFrame, checks: DataFrame) -> DataFrame:
         F.concat(F.lit("(?iU)"), month_name(F.month("period")), F.lit("/"), F.year("period").cast("string")),
     ).otherwise(marker_pattern(F.col("marker_template"), F.col("period"))))
     c = c.filter(F.col("availability_rule").isin("visible_marker", "row_marker") & F.col("_pat").isNotNull())
-    n = nodes.select("capture_id", "node_id", "end_id", "tag", "text", "visible")
-    joined = n.join(c.select("capture_id", "period", "availability_rule", "_pat"), "capture_id")
+    # Most elements don't name the month, which a plain search tells much faster than the pattern.
+    names_month = (F.col("availability_rule") == "row_marker") | F.col("marker_template").contains("{M}")
+    c = c.withColumn("_month", F.when(names_month, month_name(F.month("period"))).otherwise(""))
+    n = nodes.select("capture_id", "node_id", "end_id", "tag", "text", "visible", F.lower("text").alias("_lower"))
+    joined = n.join(c.select("capture_id", "period", "availability_rule", "_pat", "_month"), "capture_id").filter(
+        F.col("_lower").contains(F.col("_month"))).drop("_lower", "_month")
     hits = joined.filter(F.regexp_like(F.col("text"), F.col("_pat")))
     row_hits = hits.filter((F.col("availability_rule") == "row_marker") & F.col("tag").isin("tr", "td"))
     row_found = row_hits.groupBy("capture_id", "period").agg(F.min("node_id").alias("node_id")).withColumn(

@@ -153,8 +153,6 @@ def diagnose_miss(spark: SparkSession, tables_dir: str) -> DataFrame:
     misses = found.filter(~F.col("published")).join(
         checks.filter(F.col("availability_rule") == "visible_marker").select("capture_id", "period", "source_id"),
         ["capture_id", "period"])
-    container = structure.pick_text_container(nodes, "diagnosis").select(
-        "capture_id", F.concat(F.lit("<p>"), F.col("text"), F.lit("</p>")).alias("html"))
-    mentions = text_pages.period_mentions(container)
+    mentions = text_pages.text_mentions(structure.pick_text_container(nodes, "diagnosis").select("capture_id", "text"))
     return structure.diagnose_miss(misses.select("capture_id", "period"), mentions).join(
         misses.select("capture_id", "source_id"), "capture_id")

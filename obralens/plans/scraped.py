@@ -113,13 +113,3 @@ def success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.status_report(Tables(spark, tables_dir).compiled_files)
-
-
-def compiled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The compiled table from scraped values (valid records, last arrival per key)."""
-    return merge.compiled_from_scraped(Tables(spark, tables_dir).scraped_values).select(
-        *merge.KEY, "value", "unit", "extracted_at", "batch_seq", "row_seq")
-
-
-def scraped_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.batch_summary(Tables(spark, tables_dir).scraped_values)

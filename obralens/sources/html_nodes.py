@@ -146,16 +146,24 @@ def parse_page(html: str) -> list[dict]:
 
 
 def _pages_to_lines(batches):
+    def batch_of(ids, numbers, texts):
+        return pa.RecordBatch.from_pydict({"capture_id": pa.array(ids, pa.int64()), "line_no": pa.array(numbers, pa.int32()),
+                                           "text": pa.array(texts, pa.string())})
+
+    ids, numbers, texts = [], [], []
     for batch in batches:
         for cid, html in zip(batch.column("capture_id").to_pylist(), batch.column("html")):
             builder = _TreeBuilder()
             builder.feed(html.as_py())
             builder.finish()
-            lines = builder.reader_text().split("\n")
-            if lines != [""]:
-                yield pa.RecordBatch.from_pydict({
-                    "capture_id": pa.array([cid] * len(lines), pa.int64()),
-                    "line_no": pa.array(range(1, len(lines) + 1), pa.int32()), "text": lines})
+            lines = [line for line in builder.reader_text().split("\n") if line]
+            ids += [cid] * len(lines)
+            numbers += range(1, len(lines) + 1)
+            texts += lines
+            if len(ids) >= NODES_PER_BATCH:
+                yield batch_of(ids, numbers, texts)
+                ids, numbers, texts = [], [], []
+    yield batch_of(ids, numbers, texts)
 
 
 def page_text_lines(captures: DataFrame) -> DataFrame:
