@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obralens.functions.amounts import read_brl, salvage_brl
-from obralens.functions.months import month_name
+from obralens.functions.months import MONTH_NAMES, month_name
 from obralens.functions.text import trim_space
 from obralens.functions.urls import resolve_url
 from obralens.sources.html_nodes import class_contains, has_class
@@ -60,14 +60,32 @@ def first_deepest(matches: DataFrame, keys: list[str]) -> DataFrame:
     return deepest.join(first, keys + ["node_id"]).drop("_deepest")
 
 
+def months_named(nodes: DataFrame) -> DataFrame:
+    """Index of pages by the months they name: (capture_id, month, text), with a blank month for every page.
+
+    A page is searched once, whatever number of months is asked for.  ``text``
+    is that of an outermost element.
+    """
+    pages = nodes.filter(F.col("parent_id").isNull()).select("capture_id", "text", F.lower("text").alias("_lower"))
+    named = F.filter(F.array(*map(F.lit, ["", *MONTH_NAMES])), lambda m: F.col("_lower").contains(m))
+    return pages.select("capture_id", F.explode(named).alias("month"), "text")
+
+
+def _pages_with_marker(nodes: DataFrame, checks: DataFrame) -> DataFrame:
+    """The checks whose page holds the marker anywhere; what an element's text matches, its page's text does too."""
+    index = months_named(nodes).withColumnRenamed("month", "_month")
+    return index.join(checks.select("capture_id", "period", "availability_rule", "_pat", "_month"),
+                      ["capture_id", "_month"]).filter(F.regexp_like(F.col("text"), F.col("_pat"))).drop("text").distinct()
+
+
 def match_marker(nodes: DataFrame, checks: DataFrame) -> DataFrame:
     """Test pages for their month marker.
 
     ``checks`` has one row per (capture_id, period) to test with
     ``availability_rule`` and ``marker_template``.  Visible-marker pages need
     the first deepest match to be visible; row-marker pages need a table row
-    or cell naming the month.  A marker's pattern is tried only on elements that
-    name its month.  Returns (capture_id, period, found,
+    or cell naming the month.  Only pages whose whole text holds the marker have
+    their elements searched for it.  Returns (capture_id, period, found,
     visible, published, node_id).
     """
     c = checks.withColumn("_pat", F.when(
@@ -75,12 +93,11 @@ def match_marker(nodes: DataFrame, checks: DataFrame) -> DataFrame:
         F.concat(F.lit("(?iU)"), month_name(F.month("period")), F.lit("/"), F.year("period").cast("string")),
     ).otherwise(marker_pattern(F.col("marker_template"), F.col("period"))))
     c = c.filter(F.col("availability_rule").isin("visible_marker", "row_marker") & F.col("_pat").isNotNull())
-    # Most elements don't name the month, which a plain search tells much faster than the pattern.
     names_month = (F.col("availability_rule") == "row_marker") | F.col("marker_template").contains("{M}")
     c = c.withColumn("_month", F.when(names_month, month_name(F.month("period"))).otherwise(""))
-    n = nodes.select("capture_id", "node_id", "end_id", "tag", "text", "visible", F.lower("text").alias("_lower"))
-    joined = n.join(c.select("capture_id", "period", "availability_rule", "_pat", "_month"), "capture_id").filter(
-        F.col("_lower").contains(F.col("_month"))).drop("_lower", "_month")
+    likely = _pages_with_marker(nodes, c)
+    n = nodes.select("capture_id", "node_id", "end_id", "tag", "text", "visible")
+    joined = n.join(likely, "capture_id").filter(F.lower("text").contains(F.col("_month"))).drop("_month")
     hits = joined.filter(F.regexp_like(F.col("text"), F.col("_pat")))
     row_hits = hits.filter((F.col("availability_rule") == "row_marker") & F.col("tag").isin("tr", "td"))
     row_found = row_hits.groupBy("capture_id", "period").agg(F.min("node_id").alias("node_id")).withColumn(

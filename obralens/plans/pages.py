@@ -14,13 +14,14 @@ from obralens.operators import pages as text_pages
 from obralens.operators import structure
 from obralens.session import materialize
 from obralens.sources.html_nodes import html_to_nodes as parse_nodes
+from obralens.sources.html_nodes import page_elements, parse_pages
 from obralens.sources.html_nodes import page_text_lines as reader_lines
 from obralens.sources.tables import Tables
 
 
 def page_nodes(captures: DataFrame) -> DataFrame:
-    """The element table of these captures, written once to the checkpoint folder."""
-    return materialize(parse_nodes(captures))
+    """The element table of these captures, whose parsed pages are written once to the checkpoint folder."""
+    return page_elements(materialize(parse_pages(captures)))
 
 
 def page_checks(t: Tables) -> DataFrame:

@@ -8,7 +8,8 @@ ancestor of ``n`` exactly when ``a.node_id < n.node_id <= a.end_id``.
 
 Tokenising runs in Python workers through ``mapInArrow`` with the standard
 library's HTML parser, one page at a time; everything after it is Spark.
-Script and style text is dropped.  A node is hidden when it or an ancestor
+A page's text is kept once, and
+elements point into it.  Script and style text is dropped.  A node is hidden when it or an ancestor
 has the ``hidden`` attribute or an inline ``display:none`` or
 ``visibility:hidden`` style.  ``text`` joins all text of an element as it
 stands in the markup; ``reader_text`` is what a reader sees of it: visible
@@ -21,22 +22,25 @@ import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obralens.session import make_importable
 
-NODE_SCHEMA = (
-    "capture_id bigint, node_id int, end_id int, parent_id int, depth int, tag string, "
-    "attrs map<string,string>, own_text string, text string, reader_text string, visible boolean"
-)
-
-_ARROW_SCHEMA = pa.schema([
-    ("capture_id", pa.int64()), ("node_id", pa.int32()), ("end_id", pa.int32()),
-    ("parent_id", pa.int32()), ("depth", pa.int32()), ("tag", pa.string()),
-    ("attrs", pa.map_(pa.string(), pa.string())), ("own_text", pa.string()),
-    ("text", pa.string()), ("reader_text", pa.string()), ("visible", pa.bool_()),
+# One row for each page.  The lists have one entry for each element, in document order; an element's text is
+# a stretch of ``parts`` and what a reader sees of it one of ``seen_parts``, so no text is stored twice for its depth.
+_PAGE_SCHEMA = pa.schema([
+    ("capture_id", pa.int64()), ("parts", pa.list_(pa.string())), ("seen_parts", pa.list_(pa.string())),
+    ("ends", pa.list_(pa.int32())), ("parents", pa.list_(pa.int32())), ("depths", pa.list_(pa.int32())),
+    ("tags", pa.list_(pa.string())), ("attributes", pa.list_(pa.map_(pa.string(), pa.string()))),
+    ("own_texts", pa.list_(pa.string())), ("part_from", pa.list_(pa.int32())), ("part_to", pa.list_(pa.int32())),
+    ("seen_from", pa.list_(pa.int32())), ("seen_to", pa.list_(pa.int32())), ("visibles", pa.list_(pa.bool_())),
 ])
+_PAGE_COLUMNS = (
+    "capture_id bigint, parts array<string>, seen_parts array<string>, ends array<int>, parents array<int>, "
+    "depths array<int>, tags array<string>, attributes array<map<string,string>>, own_texts array<string>, "
+    "part_from array<int>, part_to array<int>, seen_from array<int>, seen_to array<int>, visibles array<boolean>"
+)
 
 # Elements that never have content, so they close themselves.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
@@ -173,41 +177,63 @@ def page_text_lines(captures: DataFrame) -> DataFrame:
     return pages.mapInArrow(_pages_to_lines, "capture_id bigint, line_no int, text string")
 
 
-def _pages_to_nodes(batches):
+def _pages_to_elements(batches):
     for batch in batches:
-        cols = {name: [] for name in _ARROW_SCHEMA.names}
-        ids = batch.column("capture_id").to_pylist()
-        pages = batch.column("html").to_pylist()
-        for cid, html in zip(ids, pages):
-            if html is None:
-                continue
+        rows, n_nodes = [], 0
+        for cid, html in zip(batch.column("capture_id").to_pylist(), batch.column("html")):
             builder = _TreeBuilder()
-            builder.feed(html)
+            builder.feed(html.as_py())
             nodes = builder.finish()
-            texts = builder.texts
-            for n in nodes:
-                cols["capture_id"].append(cid)
-                cols["node_id"].append(n["id"])
-                cols["end_id"].append(n["end"])
-                cols["parent_id"].append(n["parent"])
-                cols["depth"].append(n["depth"])
-                cols["tag"].append(n["tag"])
-                cols["attrs"].append(list(n["attrs"].items()))
-                cols["own_text"].append("".join(n["own"]))
-                cols["text"].append("".join(texts[n["text_from"]:n["text_to"]]))
-                cols["reader_text"].append("" if n["unseen"] else builder.reader_text(n["shown_from"], n["shown_to"]))
-                cols["visible"].append(not n["hidden"])
-            if len(cols["node_id"]) >= NODES_PER_BATCH:
-                yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
-                cols = {name: [] for name in _ARROW_SCHEMA.names}
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+            rows.append({
+                "capture_id": cid, "parts": builder.texts, "seen_parts": builder.shown,
+                "ends": [n["end"] for n in nodes], "parents": [n["parent"] for n in nodes],
+                "depths": [n["depth"] for n in nodes], "tags": [n["tag"] for n in nodes],
+                "attributes": [list(n["attrs"].items()) for n in nodes],
+                "own_texts": ["".join(n["own"]) for n in nodes],
+                "part_from": [n["text_from"] for n in nodes], "part_to": [n["text_to"] for n in nodes],
+                "seen_from": [n["shown_from"] for n in nodes],
+                "seen_to": [n["shown_from" if n["unseen"] else "shown_to"] for n in nodes],
+                "visibles": [not n["hidden"] for n in nodes],
+            })
+            n_nodes += len(nodes)
+            if n_nodes >= NODES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, schema=_PAGE_SCHEMA)
+                rows, n_nodes = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema=_PAGE_SCHEMA)
+
+
+def parse_pages(captures: DataFrame) -> DataFrame:
+    """One row for every captured page that has markup, holding its text once and its elements as lists."""
+    make_importable(captures.sparkSession)
+    pages = captures.filter(F.col("html").isNotNull()).select("capture_id", "html")
+    return pages.mapInArrow(_pages_to_elements, _PAGE_COLUMNS)
+
+
+def page_elements(pages: DataFrame) -> DataFrame:
+    """One row per element of parsed pages.
+
+    A column that a job doesn't use is neither read nor computed, and an element's
+    text is put together only where it is used.
+    """
+    def of(lists: str) -> Column:
+        return F.get(lists, F.col("node_id"))
+
+    def stretch(parts: str, start: str, end: str) -> Column:
+        return F.array_join(F.slice(parts, of(start) + 1, of(end) - of(start)), "")
+
+    # Parts hold single blanks only; blanks and line ends of neighbouring parts still meet.
+    seen = F.regexp_replace(stretch("seen_parts", "seen_from", "seen_to"), " {2,}", " ")
+    return pages.select("*", F.posexplode("ends").alias("node_id", "end_id")).select(
+        "capture_id", "node_id", "end_id", of("parents").alias("parent_id"), of("depths").alias("depth"),
+        of("tags").alias("tag"), of("attributes").alias("attrs"), of("own_texts").alias("own_text"),
+        stretch("parts", "part_from", "part_to").alias("text"),
+        F.btrim(F.regexp_replace(seen, " ?\n[ \n]*", "\n"), F.lit(" \n")).alias("reader_text"),
+        of("visibles").alias("visible"))
 
 
 def html_to_nodes(captures: DataFrame) -> DataFrame:
     """One row per element of every captured page that has markup."""
-    make_importable(captures.sparkSession)
-    pages = captures.filter(F.col("html").isNotNull()).select("capture_id", "html")
-    return pages.mapInArrow(_pages_to_nodes, NODE_SCHEMA)
+    return page_elements(parse_pages(captures))
 
 
 def class_tokens(attrs_col: str = "attrs") -> F.Column:
