@@ -3,7 +3,9 @@
 In each pass every vector gets the signs of its products with a new set of
 random directions as a sort key.  Vectors at a small angle agree in most signs
 and so come to lie close together in the order, where a bounded window of
-neighbours is compared; a pair that one pass tears apart meets in another.  All
+neighbours is compared; a pair that one pass tears apart meets in another.  In a
+crowd, many vectors around one direction, most signs agree for all of them, so
+its members are also compared in blocks.  All
 that the passes link is then compared once more, group by group, to count each
 vector's links.
 """
@@ -22,7 +24,9 @@ from obralens.llm.groups import linked_groups, merge_labels
 from obralens.llm.tables import written
 from obralens.session import make_importable
 
-KEY_BITS = 40  # signs in a sort key; the rest of the long tells equal keys apart
+KEY_BITS = 40  # signs in a sort key
+CROWD_COSINE = 0.8  # vectors this close to a common direction make a crowd
+BLOCK = 2048  # vectors of a crowd that are compared with as many others at a time
 
 
 def passes_needed(vectors: int, min_cosine: float, window: int, max_miss: float) -> int:
@@ -53,63 +57,120 @@ def _linked(a: np.ndarray, b: np.ndarray, min_cosine: float) -> tuple[np.ndarray
     return np.nonzero(a @ b.T >= min_cosine)
 
 
-def _window_links(table: pa.Table, min_cosine: float) -> pa.Table:
+def _link_table(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    moved = np.nonzero(labels != np.arange(len(ids)))[0]
+    return pa.RecordBatch.from_pydict({"a": ids[moved], "b": ids[labels[moved]]})
+
+
+def _stretch_links(before: pa.Table | None, own: pa.Table, min_cosine: float) -> pa.RecordBatch:
     """Links within one stretch of the order, and from it to the stretch before."""
-    table = table.sort_by([("before", "ascending")])
-    ids, own = table.column("id").to_numpy(), int((~table.column("before").to_numpy()).sum())
+    table = pa.concat_tables([own, before]) if before is not None else own
     rows, labels = _directions(table.column("vector")), np.arange(len(table))
-    for start in range(0, own, 512):
-        a, b = _linked(rows[start:min(start + 512, own)], rows[start:], min_cosine)
+    for start in range(0, len(own), 512):
+        a, b = _linked(rows[start:min(start + 512, len(own))], rows[start:], min_cosine)
         labels = merge_labels(labels, a + start, b + start)
-    moved = np.nonzero(labels != np.arange(len(ids)))[0]
-    return pa.table({"a": ids[moved], "b": ids[labels[moved]]})
+    return _link_table(table.column("id").to_numpy(), labels)
+
+
+def _by_length(batch: pa.RecordBatch):
+    """Parts of a batch whose vectors have one length, with their directions."""
+    sizes = batch.column("size").to_numpy()
+    for n in np.unique(sizes):
+        part = batch.filter(pa.array(sizes == n))
+        yield int(n), part, _directions(part.column("vector"))
 
 
 def _window_pass_links(vectors: DataFrame, total: int, min_cosine: float, window: int, max_miss: float,
                        seed: int) -> DataFrame:
-    """Links ``a``, ``b`` found in neighbour windows over all sort passes."""
-    passes = passes_needed(total, min_cosine, window, max_miss)
-
-    def keys(rows: np.ndarray, ids: np.ndarray, number: int) -> np.ndarray:
-        planes = np.random.default_rng([seed, number, rows.shape[1]]).standard_normal((rows.shape[1], KEY_BITS))
-        signs = (rows @ planes > 0) @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
-        apart = (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(KEY_BITS + 1)
-        return (signs << (63 - KEY_BITS)) | apart.astype(np.int64)
+    """Links ``a``, ``b`` found in neighbour windows over all sort passes.
 
-    def by_length(batch: pa.RecordBatch):
-        sizes = batch.column("size").to_numpy()
-        for n in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == n))
-            yield int(n), part, _directions(part.column("vector")), part.column("id").to_numpy()
+    Spark sorts all passes at once; a task then reads its part of the order
+    stretch by stretch and holds two of them.
+    """
+    passes = passes_needed(total, min_cosine, window, max_miss)
 
-    def sampled(batches):
+    def keyed(batches):
         for batch in batches:
-            for n, _, rows, ids in by_length(batch):
+            for n, part, rows in _by_length(batch):
                 for number in range(passes):
-                    yield pa.RecordBatch.from_pydict({"size": np.full(len(ids), n), "pass": np.full(len(ids), number),
-                                                      "key": keys(rows, ids, number)})
-
-    # A cut after every 'window' vectors, from a sample of 16 vectors for each.
-    one_in = max(1, window // 16)
-    sample = (vectors.filter(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0)
-              .mapInArrow(sampled, "size long, pass long, key long").toPandas())
-    cuts = {at: np.sort(part.to_numpy())[8::16] for at, part in sample.groupby(["size", "pass"])["key"]}
-    shared = vectors.sparkSession.sparkContext.broadcast(cuts)
+                    planes = np.random.default_rng([seed, number, n]).standard_normal((n, KEY_BITS))
+                    signs = (rows @ planes > 0) @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
+                    yield pa.RecordBatch.from_pydict({
+                        "size": part.column("size"), "pass": np.full(len(rows), number), "key": signs,
+                        "id": part.column("id"), "vector": part.column("vector")})
+
+    def windows(batches):
+        order, before, waiting = None, None, []
+        for batch in batches:
+            places = np.stack([batch.column("size").to_numpy(), batch.column("pass").to_numpy()], 1)
+            starts = [0, *(np.nonzero((places[1:] != places[:-1]).any(1))[0] + 1), len(places)]
+            for start, end in zip(starts, starts[1:]):
+                if end == start:
+                    continue
+                if order != tuple(places[start]):
+                    if waiting:
+                        yield _stretch_links(before, pa.concat_tables(waiting), min_cosine)
+                    order, before, waiting = tuple(places[start]), None, []
+                waiting.append(pa.Table.from_batches([batch.slice(start, end - start)]).select(["id", "vector"]))
+                held = pa.concat_tables(waiting)
+                while len(held) >= window:
+                    own, held = held.slice(0, window), held.slice(window)
+                    yield _stretch_links(before, own, min_cosine)
+                    before = own
+                waiting = [held] if len(held) else []
+        if waiting:
+            yield _stretch_links(before, pa.concat_tables(waiting), min_cosine)
 
-    def stretches(batches):
+    kind = vectors.schema["vector"].dataType.simpleString()
+    # Where two tasks meet, a window is cut; the places differ from pass to pass, and a task holds a hundred windows.
+    tasks = max(1, total * passes // (100 * window))
+    return (vectors.mapInArrow(keyed, f"size long, pass long, key long, id long, vector {kind}")
+            .repartitionByRange(tasks, "size", "pass", "key", F.xxhash64("id"))
+            .sortWithinPartitions("size", "pass", "key", F.xxhash64("id"))
+            .mapInArrow(windows, "a long, b long"))
+
+
+def crowded_centres(rows: np.ndarray, least: int = 8) -> np.ndarray:
+    """Middle directions of the crowds in a sample: ``least`` vectors or more within ``CROWD_COSINE`` of one of them."""
+    near = rows @ rows.T >= CROWD_COSINE
+    left, counts, centres = np.ones(len(rows), bool), near.sum(1), []
+    while left.any():
+        top = int(np.where(left, counts, 0).argmax())
+        if counts[top] < least:
+            break
+        middle = rows[near[top] & left].mean(0)
+        centres.append(middle / np.linalg.norm(middle))
+        gone = left & (near[top] | (rows @ centres[-1] >= CROWD_COSINE))
+        left &= ~gone
+        counts -= near[:, gone].sum(1)
+    return np.array(centres).reshape(len(centres), rows.shape[1] if rows.ndim == 2 else 0)
+
+
+def _crowd_links(vectors: DataFrame, min_cosine: float, sample: int) -> DataFrame | None:
+    """Links within crowds, where signs hardly tell vectors apart: their members are compared in blocks."""
+    picked = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("size", "vector").toArrow()
+    centres = {n: crowded_centres(rows) for batch in picked.combine_chunks().to_batches() for n, _, rows in _by_length(batch)}
+    if not any(map(len, centres.values())):
+        return None
+
+    def members(batches):
         for batch in batches:
-            for n, part, rows, ids in by_length(batch):
-                for number in range(passes):
-                    at = np.searchsorted(shared.value.get((n, number), np.empty(0, np.int64)), keys(rows, ids, number))
-                    for before in (False, True):
-                        yield pa.RecordBatch.from_pydict({
-                            "size": np.full(len(ids), n), "pass": np.full(len(ids), number), "stretch": at + before,
-                            "before": np.full(len(ids), before), "id": ids, "vector": part.column("vector")})
+            for n, part, rows in _by_length(batch):
+                if len(centres.get(n, ())):
+                    at, crowd = np.nonzero(rows @ centres[n].T >= CROWD_COSINE)
+                    taken = part.take(pa.array(at))
+                    yield pa.RecordBatch.from_pydict({"size": taken.column("size"), "crowd": crowd.astype(np.int64),
+                                                      "id": taken.column("id"), "vector": taken.column("vector")})
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    dealt = vectors.mapInArrow(stretches, f"size long, pass long, stretch long, before boolean, id long, vector {kind}")
-    return dealt.groupBy("size", "pass", "stretch").applyInArrow(
-        lambda t: _window_links(t, min_cosine), "a long, b long")
+    placed = written(vectors.mapInArrow(members, f"size long, crowd long, id long, vector {kind}"), "crowds")
+    sizes = placed.groupBy("size", "crowd").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("parts"))
+    part, other = F.col("part"), F.col("other")
+    blocks = (placed.join(sizes, ["size", "crowd"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .select("size", "crowd", F.least(part, other).alias("low"), F.greatest(part, other).alias("high"), "id", "vector"))
+    return blocks.groupBy("size", "crowd", "low", "high").applyInArrow(
+        lambda t: pa.Table.from_batches([_stretch_links(None, t, min_cosine)]), "a long, b long")
 
 
 def _count_links(table: pa.Table, min_cosine: float) -> pa.Table:
@@ -129,7 +190,7 @@ def _count_links(table: pa.Table, min_cosine: float) -> pa.Table:
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            min_cosine: float = 0.95, window: int = 512, max_miss: float = 1e-5,
-                           seed: int = 11) -> DataFrame:
+                           seed: int = 11, sample: int = 8192) -> DataFrame:
     """For each vector its ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link at a cosine of ``min_cosine`` or more, computed in double
@@ -139,6 +200,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     null, empty, all zero or hold null or non-finite components link with
     nothing, and vectors of different lengths don't link with each other.  The
     id is a long without repeats.
+
+    A pair outside crowds is missed with a chance of about ``max_miss``.  Crowds
+    are looked for in ``sample`` vectors, so one that holds less than about a
+    thousandth of the table is left to the sort passes.
     """
     make_importable(vectors.sparkSession)
     vector = quoted(vector_col)
@@ -149,8 +214,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                       .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
                       .withColumn("size", F.size("vector").cast("long")), "vectors")
     total = classes.count()
-    groups = linked_groups(_window_pass_links(classes.select("id", "vector", "size"), total, min_cosine, window,
-                                              max_miss, seed)).toDF("id", "root")
+    plain = classes.select("id", "vector", "size")
+    found = _window_pass_links(plain, total, min_cosine, window, max_miss, seed)
+    crowded = _crowd_links(plain, min_cosine, sample) if total > window else None
+    groups = linked_groups(found.union(crowded) if crowded else found).toDF("id", "root")
     groups = written(groups, "vector-groups")
 
     # Small groups share a cell by the hash of their root; a large one is cut into parts, compared two by two.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from obralens.llm import embedding_neighbours, groups, simhash
@@ -69,3 +70,21 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark, window):
     assert [found[i]["n_links"] for i, _ in rows] == (close.sum(1) - 1).tolist()
     assert [found[i]["component_id"] for i, _ in rows] == [rows[r][0] for r in label]
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i and found[i]["kept"] for i, _ in odd)
+
+
+def test_no_link_is_lost_in_a_crowd_that_holds_a_third_of_the_vectors(spark):
+    rng = np.random.default_rng(8)
+    n, d = 18000, 64
+    x = rng.standard_normal((n, d))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[::3] = np.sqrt(0.9) * x[1] + np.sqrt(0.1) * x[::3]  # mean cosine 0.9
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(x)}))
+    found = embedding_neighbours.near_duplicate_vectors(table).toPandas().sort_values("vec_id")
+    links, labels = np.zeros(n, np.int64), np.arange(n)
+    for start in range(0, n, 2000):
+        a, b = np.nonzero(x[start:start + 2000] @ x.T >= 0.95)
+        links += np.bincount(a + start, minlength=n)
+        labels = groups.merge_labels(labels, a + start, b)
+    assert links.sum() - n > 200
+    assert (found["n_links"].to_numpy() == links - 1).all() and (found["component_id"].to_numpy() == labels).all()
