@@ -132,7 +132,9 @@ def _window_pass_links(vectors: DataFrame, total: int, min_cosine: float, window
 
 def crowded_centres(rows: np.ndarray, least: int = 8) -> np.ndarray:
     """Middle directions of the crowds in a sample: ``least`` vectors or more within ``CROWD_COSINE`` of one of them."""
-    near = rows @ rows.T >= CROWD_COSINE
+    near = np.empty((len(rows), len(rows)), bool)
+    for start in range(0, len(rows), 512):
+        near[start:start + 512] = rows[start:start + 512] @ rows.T >= CROWD_COSINE
     left, counts, centres = np.ones(len(rows), bool), near.sum(1), []
     while left.any():
         top = int(np.where(left, counts, 0).argmax())
