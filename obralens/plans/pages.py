@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from obralens.operators import pages as text_pages
 from obralens.operators import structure
-from obralens.session import materialize
+from obralens.session import materialize, unpacked
 from obralens.sources.html_nodes import html_to_nodes as parse_nodes
 from obralens.sources.html_nodes import page_elements, parse_pages
 from obralens.sources.html_nodes import page_text_lines as reader_lines
@@ -20,8 +20,12 @@ from obralens.sources.tables import Tables
 
 
 def page_nodes(captures: DataFrame) -> DataFrame:
-    """The element table of these captures, whose parsed pages are written once to the checkpoint folder."""
-    return page_elements(materialize(parse_pages(captures)))
+    """The element table of these captures, whose parsed pages are written once to the checkpoint folder.
+
+    Pages are dealt out by capture before their elements are listed, so a join on
+    ``capture_id`` moves a page's text once and not once for each element around it.
+    """
+    return unpacked(page_elements(materialize(parse_pages(captures)).repartition("capture_id")))
 
 
 def page_checks(t: Tables) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from obralens.plans import bulletins, runs, scraped
+from obralens.plans.pages import page_nodes
+from obralens.session import materialize
 
 NATIVE_JOBS = [
     bulletins.words_to_lines, bulletins.locate_headers, bulletins.middle_band, bulletins.crop_words,
@@ -37,3 +40,15 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_page_one_filter_reaches_the_scan(spark, data_dir):
     plan = plan_text(bulletins.locate_headers(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(page_no), EqualTo(page_no,1)" in plan
+
+
+def test_elements_of_pages_are_not_gathered_for_joins(spark):
+    page = F.lit("<body>" + "<div><p>Custo do mês</p></div>" * 50 + "</body>")
+    nodes = page_nodes(spark.range(100).select(F.col("id").alias("capture_id"), page.alias("html")))
+    texts = nodes.select("capture_id", "text").join(nodes.select("capture_id", "tag"), "capture_id")
+    assert "Broadcast" not in plan_text(texts)
+
+
+def test_written_copies_with_recurring_text_are_not_gathered_for_joins(spark):
+    rules = materialize(spark.range(1000).select("id", F.repeat(F.lit("rule"), 1000).alias("rule")))
+    assert "Broadcast" not in plan_text(rules.join(rules.select("id"), "id"))
