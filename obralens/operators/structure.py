@@ -56,8 +56,7 @@ def first_deepest(matches: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("node_id")
     nxt = F.lead("node_id").over(w)
     deepest = matches.withColumn("_deepest", nxt.isNull() | (nxt > F.col("end_id"))).filter("_deepest")
-    first = deepest.groupBy(*keys).agg(F.min("node_id").alias("node_id"))
-    return deepest.join(first, keys + ["node_id"]).drop("_deepest")
+    return deepest.withColumn("_first", F.min("node_id").over(w)).filter("node_id = _first").drop("_deepest", "_first")
 
 
 def months_named(nodes: DataFrame) -> DataFrame:
@@ -99,12 +98,11 @@ def match_marker(nodes: DataFrame, checks: DataFrame) -> DataFrame:
     n = nodes.select("capture_id", "node_id", "end_id", "tag", "text", "visible")
     joined = n.join(likely, "capture_id").filter(F.lower("text").contains(F.col("_month"))).drop("_month")
     hits = joined.filter(F.regexp_like(F.col("text"), F.col("_pat")))
-    row_hits = hits.filter((F.col("availability_rule") == "row_marker") & F.col("tag").isin("tr", "td"))
-    row_found = row_hits.groupBy("capture_id", "period").agg(F.min("node_id").alias("node_id")).withColumn(
-        "visible", F.lit(True))
-    marker_found = first_deepest(hits.filter(F.col("availability_rule") == "visible_marker"),
-                                 ["capture_id", "period"]).select("capture_id", "period", "node_id", "visible")
-    found = row_found.unionByName(marker_found)
+    row = F.col("availability_rule") == "row_marker"
+    # The first row or cell counts, though elements within it name the month too.
+    hits = hits.filter(~row | F.col("tag").isin("tr", "td")).withColumn("end_id", F.when(row, F.col("node_id")).otherwise(F.col("end_id")))
+    found = first_deepest(hits, ["capture_id", "period"]).select(
+        "capture_id", "period", "node_id", (row | F.col("visible")).alias("visible"))
     out = c.select("capture_id", "period").join(found, ["capture_id", "period"], "left")
     return out.select(
         "capture_id", "period", F.col("node_id").isNotNull().alias("found"),
@@ -154,15 +152,21 @@ def label_nodes(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     n = nodes.filter("visible").select("capture_id", "node_id", "end_id", "text")
     hits = n.join(labels, "capture_id").filter(F.col("text").contains(F.col("label")))
     firsts = first_deepest(hits, ["capture_id", "label_ord"])
-    best = firsts.groupBy("capture_id").agg(F.min("label_ord").alias("label_ord"))
-    return firsts.join(best, ["capture_id", "label_ord"]).select("capture_id", "label_ord", "label", "node_id")
+    return firsts.groupBy("capture_id").agg(F.min(F.struct("label_ord", "label", "node_id")).alias("_l")).select("capture_id", "_l.*")
 
 
-def ancestors(nodes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every ancestor of each target element (an interval join within the page)."""
-    t = targets.select("capture_id", F.col("node_id").alias("_target"))
-    a = nodes.select("capture_id", "node_id", "end_id", "depth", "tag", "attrs", "text")
-    return a.join(t, "capture_id").filter((F.col("node_id") < F.col("_target")) & (F.col("_target") <= F.col("end_id")))
+def with_ancestors(nodes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every target element itself and each of its ancestors (an interval join within the page).
+
+    ``targets`` has (capture_id, target_id) and columns to keep.
+    """
+    return nodes.join(targets, "capture_id").filter(
+        (F.col("node_id") <= F.col("target_id")) & (F.col("target_id") <= F.col("end_id")))
+
+
+def _lineage() -> F.Column:
+    """Of a target's rows in :func:`with_ancestors`: the element, its parent, its grandparent and so on."""
+    return F.sort_array(F.collect_set(F.struct("node_id", "end_id")), asc=False)
 
 
 def descendants(nodes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -178,20 +182,13 @@ def enclosing_container(nodes: DataFrame, labels: DataFrame, classes: DataFrame)
 
     ``classes`` has (capture_id, fragment).
     """
-    lab = label_nodes(nodes, labels)
-    anc = ancestors(nodes, lab)
-    cls = F.coalesce(F.col("attrs").getItem("class"), F.lit(""))
-    matched = anc.join(classes, "capture_id").filter(cls.contains(F.col("fragment")))
-    nearest = matched.groupBy("capture_id").agg(F.max("node_id").alias("container_id"))
-    parents = nodes.select("capture_id", "node_id", "parent_id")
-    p1 = parents.select("capture_id", F.col("node_id").alias("_lab"), F.col("parent_id").alias("_p"))
-    p2 = parents.select("capture_id", F.col("node_id").alias("_p"), F.col("parent_id").alias("_gp"))
-    grand = lab.select("capture_id", F.col("node_id").alias("_lab")).join(p1, ["capture_id", "_lab"]).join(
-        p2, ["capture_id", "_p"], "left")
-    out = lab.join(nearest, "capture_id", "left").join(grand.select("capture_id", "_gp"), "capture_id", "left")
-    out = out.select(
-        "capture_id", "label", F.col("node_id").alias("label_node_id"),
-        F.coalesce("container_id", "_gp").alias("container_node_id"),
+    lab = label_nodes(nodes, labels).select("capture_id", "label", F.col("node_id").alias("target_id"))
+    up = with_ancestors(nodes.select("capture_id", "node_id", "end_id", F.col("attrs").getItem("class").alias("_class")), lab)
+    listed = (F.col("node_id") < F.col("target_id")) & F.col("_class").contains(F.col("fragment"))
+    out = up.join(classes, "capture_id", "left").groupBy("capture_id", "label", "target_id").agg(
+        F.max(F.when(listed, F.col("node_id"))).alias("container_id"), _lineage().alias("_up")).select(
+        "capture_id", "label", F.col("target_id").alias("label_node_id"),
+        F.coalesce("container_id", F.get("_up", F.lit(2))["node_id"]).alias("container_node_id"),
         F.when(F.col("container_id").isNotNull(), F.lit("class")).otherwise(F.lit("grandparent")).alias("via"),
     )
     info = nodes.select("capture_id", F.col("node_id").alias("container_node_id"),
@@ -274,66 +271,39 @@ def ranked_link(nodes: DataFrame, markers: DataFrame) -> DataFrame:
     """Pick the bulletin link around each page's month marker by its publisher's link rule.
 
     ``markers`` has (capture_id, period, node_id, link_rule, base_url) for the
-    marker element found on the page.  Candidates of all rules are unioned
-    with a priority and the best (priority, node_id) wins.
+    marker element found on the page.  Every link gets the priority of the
+    first rule that it meets, and the best (priority, node_id) wins.
     """
-    m = markers.select("capture_id", "period", "link_rule", "base_url", F.col("node_id").alias("_m"))
-    n = nodes.select("capture_id", "node_id", "end_id", "parent_id", "depth", "tag", "text",
+    m = markers.select("capture_id", "period", "link_rule", "base_url", F.col("node_id").alias("target_id"))
+    n = nodes.select("capture_id", "node_id", "end_id", "depth", "tag", "text",
                      F.col("attrs").getItem("href").alias("href"), F.col("attrs").getItem("class").alias("cls"),
                      F.col("attrs").getItem("download").isNotNull().alias("has_download"))
-    mk = n.join(m, "capture_id").filter(F.col("node_id") == F.col("_m")).select(
-        "capture_id", "period", "link_rule", "base_url", "_m", F.col("end_id").alias("_m_end"),
-        F.col("parent_id").alias("_m_parent"), F.col("href").alias("_m_href"), F.col("tag").alias("_m_tag"))
-    cands = []
-    # The marker itself, or its parent, carries the link.
-    cands.append(mk.filter(F.col("_m_href").isNotNull() & F.col("link_rule").isin(
-        "marker_href", "marker_link", "marker_link_wide", "release_link")).select(
-        "capture_id", "period", "base_url", F.col("_m").alias("node_id"), F.col("_m_href").alias("href"),
-        F.lit(1).alias("priority")))
-    par = n.select("capture_id", F.col("node_id").alias("_m_parent"), F.col("href").alias("_p_href"))
-    cands.append(mk.filter(F.col("link_rule") == "marker_href").join(par, ["capture_id", "_m_parent"]).filter(
-        F.col("_p_href").isNotNull()).select("capture_id", "period", "base_url", F.col("_m_parent").alias("node_id"),
-                                             F.col("_p_href").alias("href"), F.lit(2).alias("priority")))
-    # Nearest link ancestor, then a link inside the marker.  A container's own link comes before its label's.
-    anc = n.join(mk.filter(F.col("link_rule") != "marker_href"), "capture_id") \
-        .filter((F.col("node_id") <= F.col("_m")) & (F.col("_m") <= F.col("end_id")) & (F.col("tag") == "a")
-                & F.col("href").isNotNull())
-    base = F.when(F.col("link_rule") == "container_link", 13).otherwise(3)
-    cands.append(anc.select("capture_id", "period", "base_url", "node_id", "href",
-                            (base - F.col("depth") / F.lit(10000.0)).alias("priority")))
-    desc = n.join(mk.filter(F.col("link_rule") == "marker_link_wide"), "capture_id").filter(
-        (F.col("node_id") > F.col("_m")) & (F.col("node_id") <= F.col("_m_end")) & (F.col("tag") == "a")
-        & F.col("href").isNotNull())
-    cands.append(desc.select("capture_id", "period", "base_url", "node_id", "href", F.lit(4).alias("priority")))
-    page = n.join(mk.filter(F.col("link_rule") == "marker_link_wide"), "capture_id").filter(
-        (F.col("tag") == "a") & F.col("href").isNotNull())
-    cands.append(page.filter(F.col("href").contains(".pdf")).select(
-        "capture_id", "period", "base_url", "node_id", "href", F.lit(5).alias("priority")))
-    cands.append(page.filter(F.col("href").rlike("download|cub|CUB")).select(
-        "capture_id", "period", "base_url", "node_id", "href", F.lit(6).alias("priority")))
+    node, marker, rule, tag, href = (F.col(c) for c in ("node_id", "target_id", "link_rule", "tag", "href"))
+    in_row = (node < marker) & (tag.isin("tr", "li") | F.coalesce(F.col("cls"), F.lit("")).rlike("row|item"))
+    around = with_ancestors(n, m).groupBy("capture_id", "period", "link_rule", "base_url", "target_id").agg(
+        _lineage().alias("_up"), F.max(F.when(in_row, F.struct("node_id", "end_id"))).alias("_row")).select(
+        "capture_id", "period", "link_rule", "base_url", "target_id", F.get("_up", F.lit(0))["end_id"].alias("_end"),
+        F.get("_up", F.lit(1))["node_id"].alias("_parent"), F.coalesce("_row", F.get("_up", F.lit(2))).alias("_box"))
+    # A button may download without a link, and then has no URL.
+    links = n.filter(href.isNotNull() | (tag == "button")).join(around, "capture_id")
+    link, wide = href.isNotNull() & (tag == "a"), rule == "marker_link_wide"
     # Inside the marker's row or item container, else its grandparent: download texts, PDF hrefs,
-    # download attributes, buttons.  A button may download without a link, and then has no URL.
-    cont = n.join(mk.filter(F.col("link_rule") == "container_link"), "capture_id").filter(
-        (F.col("node_id") < F.col("_m")) & (F.col("_m") <= F.col("end_id"))
-        & (F.col("tag").isin("tr", "li") | F.coalesce(F.col("cls"), F.lit("")).rlike("row|item")))
-    grandparent = n.select("capture_id", F.col("node_id").alias("_m_parent"), F.col("parent_id").alias("_gp"))
-    box = mk.filter(F.col("link_rule") == "container_link").join(grandparent, ["capture_id", "_m_parent"]).join(
-        cont.groupBy("capture_id", "period").agg(F.max("node_id").alias("_row")), ["capture_id", "period"], "left").select(
-        "capture_id", "period", "base_url", F.coalesce("_row", "_gp").alias("_c"))
-    box = box.join(n.select("capture_id", F.col("node_id").alias("_c"), F.col("end_id").alias("_c_end")),
-                   ["capture_id", "_c"])
-    inside = n.join(box, "capture_id").filter(
-        (F.col("node_id") > F.col("_c")) & (F.col("node_id") <= F.col("_c_end"))
-        & (F.col("href").isNotNull() | (F.col("tag") == "button")))
-    prio = (F.when(F.lower("text").contains("download"), 7).when(F.lower("text").contains("baixar"), 8)
-            .when(F.lower("href").contains(".pdf"), 9).when(F.col("has_download"), 10)
-            .when(F.col("tag") == "button", 11))
-    inside = inside.filter(prio.isNotNull())
-    cands.append(inside.select("capture_id", "period", "base_url", "node_id", "href", prio.cast("double").alias("priority")))
-    allc = cands[0].withColumn("priority", F.col("priority").cast("double"))
-    for c in cands[1:]:
-        allc = allc.unionByName(c.withColumn("priority", F.col("priority").cast("double")))
-    best = allc.groupBy("capture_id", "period").agg(
+    # download attributes, buttons.
+    boxed = (F.when(F.lower("text").contains("download"), 7).when(F.lower("text").contains("baixar"), 8)
+             .when(F.lower("href").contains(".pdf"), 9).when(F.col("has_download"), 10).when(tag == "button", 11))
+    priority = F.least(
+        # The marker itself, or its parent, carries the link.
+        F.when(href.isNotNull() & (node == marker) & rule.isin("marker_href", "marker_link", "marker_link_wide", "release_link"), F.lit(1.0)),
+        F.when(href.isNotNull() & (node == F.col("_parent")) & (rule == "marker_href"), F.lit(2.0)),
+        # Nearest link ancestor, then a link inside the marker.  A container's own link comes before its label's.
+        F.when(link & (rule != "marker_href") & (node <= marker) & (marker <= F.col("end_id")),
+               F.when(rule == "container_link", 13).otherwise(3) - F.col("depth") / F.lit(10000.0)),
+        F.when(link & wide & (node > marker) & (node <= F.col("_end")), F.lit(4.0)),
+        # Anywhere on the page.
+        F.when(link & wide & href.contains(".pdf"), F.lit(5.0)),
+        F.when(link & wide & href.rlike("download|cub|CUB"), F.lit(6.0)),
+        F.when((rule == "container_link") & (node > F.col("_box.node_id")) & (node <= F.col("_box.end_id")), boxed.cast("double")))
+    best = links.withColumn("priority", priority).filter("priority is not null").groupBy("capture_id", "period").agg(
         F.min_by(F.struct("href", "base_url", "priority", "node_id"), F.struct("priority", "node_id")).alias("_b"))
     return best.select("capture_id", "period", F.col("_b.node_id").alias("node_id"), F.col("_b.href").alias("href"),
                        resolve_url(F.col("_b.href"), F.col("_b.base_url")).alias("url"),

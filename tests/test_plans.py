@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from obralens.operators import structure
 from obralens.plans import bulletins, runs, scraped
 from obralens.plans.pages import page_nodes
 from obralens.session import materialize
@@ -63,3 +64,18 @@ def test_a_pages_lists_are_not_copied_for_every_element(spark):
     # Spark marks with a star what it computes in one go with the listing of elements.
     filters = [line for line in plan_text(cards).split("== Initial Plan ==")[0].splitlines() if " Filter " in line]
     assert filters and all("* Filter" in line or "*(" in line for line in filters)
+
+
+def made_up_page(spark):
+    page = F.lit("<body><div class='card'><p>dezembro/2025</p><a href='/a.pdf'>Download</a></div></body>")
+    return page_nodes(spark.range(1).select(F.col("id").alias("capture_id"), page.alias("html")))
+
+
+def test_links_around_markers_take_few_joins(spark):
+    nodes = made_up_page(spark)
+    markers = nodes.filter("tag = 'p'").selectExpr(
+        "capture_id", "node_id", "date'2025-12-01' as period", "'container_link' as link_rule", "'https://example.org' as base_url")
+    links = structure.ranked_link(nodes, markers)
+    # The driver's memory grows with the plan: one join finds what is around the markers, one the links.
+    assert plan_text(links).count("Join") <= 2
+    assert [(r.url, r.priority) for r in links.collect()] == [("https://example.org/a.pdf", 7)]
