@@ -55,9 +55,10 @@ def html_to_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _markers(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pages of requested months, their elements, and the markers found, written once so that later plans don't repeat the search."""
     checks = month_checks(t)
     nodes = page_nodes(t.captures.join(checks.select("capture_id"), "capture_id", "left_semi"))
-    return checks, nodes, structure.match_marker(nodes, checks)
+    return checks, nodes, materialize(structure.match_marker(nodes, checks))
 
 
 def match_period_marker(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from obralens.operators import structure
-from obralens.plans import bulletins, runs, scraped
+from obralens.plans import bulletins, pages, runs, scraped
 from obralens.plans.pages import page_nodes
 from obralens.session import materialize
 from obralens.sources.html_nodes import has_class
+from obralens.sources.tables import SCHEMAS
 
 NATIVE_JOBS = [
     bulletins.words_to_lines, bulletins.locate_headers, bulletins.middle_band, bulletins.crop_words,
@@ -79,3 +82,14 @@ def test_links_around_markers_take_few_joins(spark):
     # The driver's memory grows with the plan: one join finds what is around the markers, one the links.
     assert plan_text(links).count("Join") <= 2
     assert [(r.url, r.priority) for r in links.collect()] == [("https://example.org/a.pdf", 7)]
+
+
+def test_markers_are_not_searched_again_by_each_reader(spark, tmp_path):
+    captured = dict(capture_id=1, source_id="XX", period=dt.date(2025, 12, 1), html="<body><p>Ref. novembro/2025</p></body>")
+    rules = dict(source_id="XX", availability_rule="visible_marker", marker_template="{M}/{Y}")
+    for name, row in (("captures", captured), ("publishers", rules)):
+        made_up = [tuple(row.get(column) for column in SCHEMAS[name].names)]
+        spark.createDataFrame(made_up, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    misses = pages.diagnose_miss(spark, str(tmp_path))
+    assert plan_text(misses).count("Join") <= 10
+    assert [r.diagnosis for r in misses.collect()] == ["not_published"]
