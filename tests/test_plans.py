@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from obralens.operators import structure
-from obralens.plans import bulletins, pages, runs, scraped
+from obralens.plans import bulletins, collector, pages, runs, scraped
 from obralens.plans.pages import page_nodes
 from obralens.session import materialize
 from obralens.sources.html_nodes import has_class
-from obralens.sources.tables import SCHEMAS
+from obralens.sources.tables import SCHEMAS, Tables
 
 NATIVE_JOBS = [
     bulletins.words_to_lines, bulletins.locate_headers, bulletins.middle_band, bulletins.crop_words,
@@ -93,3 +93,9 @@ def test_markers_are_not_searched_again_by_each_reader(spark, tmp_path):
     misses = pages.diagnose_miss(spark, str(tmp_path))
     assert plan_text(misses).count("Join") <= 10
     assert [r.diagnosis for r in misses.collect()] == ["not_published"]
+
+
+def test_value_boxes_are_not_searched_again_by_each_rule(spark):
+    t = Tables(spark, "", pdf_words=spark.createDataFrame([], SCHEMAS["pdf_words"]))
+    rules = spark.createDataFrame([], SCHEMAS["publishers"]).withColumn("capture_id", F.lit(1).cast("long"))
+    assert plan_text(collector._layout_values(t, rules)).count("Join") <= 6
