@@ -207,17 +207,18 @@ def card_value(nodes: DataFrame, containers: DataFrame, text_first: DataFrame) -
     """
     prices = nodes.filter(F.col("visible") & F.col("reader_text").rlike(PRICE_ELEMENT)).select(
         "capture_id", "node_id", "end_id", F.regexp_extract("reader_text", PRICE_ELEMENT, 0).alias("text"))
-    in_card = prices.join(containers.select("capture_id", "container_node_id", "container_end_id"), "capture_id") \
-        .filter((F.col("node_id") > F.col("container_node_id")) & (F.col("node_id") <= F.col("container_end_id")))
-    card_el = first_deepest(in_card, ["capture_id"]).select(
-        "capture_id", read_brl(trim_space("text")).alias("card_element"))
-    page_el = first_deepest(prices, ["capture_id"]).select(
-        "capture_id", read_brl(trim_space("text")).alias("page_element"))
+    held = (F.col("node_id") > F.col("container_node_id")) & (F.col("node_id") <= F.col("container_end_id"))
+    # A price in the card counts for the card and for the page.
+    places = F.array_compact(F.array(F.lit("page"), F.when(held, F.lit("card"))))
+    placed = prices.join(containers.select("capture_id", "container_node_id", "container_end_id"), "capture_id").select(
+        "capture_id", "node_id", "end_id", "text", F.explode(places).alias("place"))
+    price = read_brl(trim_space("text"))
+    elements = first_deepest(placed, ["capture_id", "place"]).groupBy("capture_id").agg(
+        F.max(F.when(F.col("place") == "card", price)).alias("card_element"),
+        F.max(F.when(F.col("place") == "page", price)).alias("page_element"))
     card_txt = containers.select("capture_id", read_brl(
         F.regexp_extract(F.col("container_text"), PRICE_IN_TEXT, 1)).alias("card_text"))
-    pages = containers.select("capture_id").distinct()
-    both = (pages.join(card_el, "capture_id", "left").join(page_el, "capture_id", "left")
-            .join(card_txt, "capture_id", "left").join(text_first, "capture_id", "left"))
+    both = card_txt.join(elements, "capture_id", "left").join(text_first, "capture_id", "left")
     tf = F.coalesce(F.col("text_first"), F.lit(False))
     order_default = [("card_element", F.col("card_element")), ("page_element", F.col("page_element")),
                      ("card_text", F.col("card_text"))]
@@ -355,23 +356,20 @@ def period_link(nodes: DataFrame, checks: DataFrame, card_class: str = "box-bole
     'CUB_<year><month>' with a '.pdf' suffix in any case; the card fallback
     looks only for the month name, as the publisher's cards do.
     """
-    links = _links(nodes).join(checks, "capture_id")
     stem = F.concat(F.lit("CUB_"), F.date_format("period", "yyyyMM"))
-    named = links.filter(F.col("href").contains(stem) & F.lower("href").contains(".pdf"))
-    by_name = named.groupBy("capture_id", "period").agg(
-        F.min_by(F.struct("node_id", "href", "base_url"), "node_id").alias("_n"))
     cards = nodes.filter(has_class(card_class)).join(checks, "capture_id").filter(
         F.regexp_like(F.col("reader_text"), F.concat(F.lit(r"(?iU)\b"), month_name(F.month("period")), F.lit(r"\b"))))
-    last_card = cards.groupBy("capture_id", "period").agg(F.max("node_id").alias("_c"))
-    last_card = last_card.join(nodes.select("capture_id", F.col("node_id").alias("_c"), F.col("end_id").alias("_c_end")),
-                               ["capture_id", "_c"])
-    in_card = links.join(last_card, ["capture_id", "period"]).filter(
-        (F.col("node_id") > F.col("_c")) & (F.col("node_id") <= F.col("_c_end")) & F.lower("href").contains(".pdf"))
+    last_card = cards.groupBy("capture_id", "period").agg(F.max(F.struct("node_id", "end_id")).alias("_card"))
+    pdfs = _links(nodes).filter(F.lower("href").contains(".pdf")).join(checks, "capture_id").join(
+        last_card, ["capture_id", "period"], "left")
+    named = F.col("href").contains(stem)
+    in_card = (F.col("node_id") > F.col("_card.node_id")) & (F.col("node_id") <= F.col("_card.end_id"))
     prio = F.when(F.coalesce(F.col("cls"), F.lit("")).contains("btn"), 2).otherwise(1)
-    by_card = in_card.withColumn("_p", prio).groupBy("capture_id", "period").agg(
-        F.min_by(F.struct("node_id", "href", "base_url"), F.struct("_p", "node_id")).alias("_k"))
-    out = checks.select("capture_id", "period").join(by_name, ["capture_id", "period"], "left").join(
-        by_card, ["capture_id", "period"], "left")
+    link = F.struct("node_id", "href", "base_url")
+    best = pdfs.groupBy("capture_id", "period").agg(
+        F.min_by(link, F.when(named, F.col("node_id"))).alias("_n"),
+        F.min_by(link, F.when(in_card, F.struct(prio.alias("_p"), "node_id"))).alias("_k"))
+    out = checks.select("capture_id", "period").join(best, ["capture_id", "period"])
     pick = F.coalesce("_n", "_k")
     return out.filter(pick.isNotNull()).select(
         "capture_id", "period", pick["node_id"].alias("node_id"), pick["href"].alias("href"),

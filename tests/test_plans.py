@@ -99,3 +99,22 @@ def test_value_boxes_are_not_searched_again_by_each_rule(spark):
     t = Tables(spark, "", pdf_words=spark.createDataFrame([], SCHEMAS["pdf_words"]))
     rules = spark.createDataFrame([], SCHEMAS["publishers"]).withColumn("capture_id", F.lit(1).cast("long"))
     assert plan_text(collector._layout_values(t, rules)).count("Join") <= 6
+
+
+def test_links_of_a_month_are_found_in_few_joins(spark):
+    markup = '<body><div class="box-boletim">dezembro <a href="/x.pdf" class="btn">a</a><a href="/y.PDF">b</a></div></body>'
+    nodes = pages.page_nodes(spark.createDataFrame([(1, markup)], "capture_id long, html string"))
+    checks = spark.createDataFrame([(1, dt.date(2025, 12, 1), "https://example.org")], "capture_id long, period date, base_url string")
+    links = structure.period_link(nodes, checks)
+    assert plan_text(links).count("Join") <= 4
+    assert [(r.url, r.via) for r in links.collect()] == [("https://example.org/y.PDF", "last_card")]
+
+
+def test_card_prices_are_searched_once_for_card_and_page(spark):
+    markup = "<body><p>R$ 1,00</p><div class='card'><b>Label</b><i>R$ 2,00</i></div></body>"
+    nodes = pages.page_nodes(spark.createDataFrame([(1, markup)], "capture_id long, html string"))
+    cards = materialize(structure.enclosing_container(nodes, spark.createDataFrame([(1, 0, "Label")], "capture_id long, label_ord int, label string"),
+                                                      spark.createDataFrame([(1, "card")], "capture_id long, fragment string")))
+    values = structure.card_value(nodes, cards, spark.createDataFrame([(1, False)], "capture_id long, text_first boolean"))
+    assert plan_text(values).count("Join") <= 3
+    assert [(float(r.value), r.strategy) for r in values.collect()] == [(2.0, "card_element")]
