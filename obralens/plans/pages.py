@@ -19,13 +19,28 @@ from obralens.sources.html_nodes import page_text_lines as reader_lines
 from obralens.sources.tables import Tables
 
 
+# Characters that the elements of one part of the pages hold, roughly.
+PART_CHARS = 1 << 23
+
+
+def _parts(pages: DataFrame) -> int:
+    """Into how many parts to deal parsed pages, by what their elements hold once they are listed.
+
+    An element holds the text of all elements within it, so text counts at every depth.
+    The planner goes by the compressed size, in which markup that recurs takes next to no room.
+    """
+    chars = F.length(F.array_join("parts", "")) * (F.array_max("depths") + 1) + 200 * F.size("ends")
+    return 1 + (pages.agg(F.sum(chars.cast("long"))).first()[0] or 0) // PART_CHARS
+
+
 def page_nodes(captures: DataFrame) -> DataFrame:
     """The element table of these captures, whose parsed pages are written once to the checkpoint folder.
 
     Pages are dealt out by capture before their elements are listed, so a join on
     ``capture_id`` moves a page's text once and not once for each element around it.
     """
-    return unpacked(page_elements(materialize(parse_pages(captures)).repartition("capture_id")))
+    pages = materialize(parse_pages(captures))
+    return unpacked(page_elements(pages.repartition(_parts(pages), "capture_id")))
 
 
 def page_checks(t: Tables) -> DataFrame:

@@ -101,6 +101,15 @@ def test_value_boxes_are_not_searched_again_by_each_rule(spark):
     assert plan_text(collector._layout_values(t, rules)).count("Join") <= 6
 
 
+def test_pages_are_dealt_out_by_what_its_elements_hold(spark):
+    # Made-up pages that compress to nearly nothing, but whose elements each hold the whole text again.
+    long_page = "<body>" + "<div>" * 30 + "price " * 20_000 + "</div>" * 30 + "</body>"
+    captures = spark.createDataFrame([(i, long_page) for i in range(8)], "capture_id long, html string")
+    nodes = pages.page_nodes(captures)
+    assert nodes.select("text").rdd.getNumPartitions() >= 3
+    assert nodes.count() == 8 * 31
+
+
 def test_links_of_a_month_are_found_in_few_joins(spark):
     markup = '<body><div class="box-boletim">dezembro <a href="/x.pdf" class="btn">a</a><a href="/y.PDF">b</a></div></body>'
     nodes = pages.page_nodes(spark.createDataFrame([(1, markup)], "capture_id long, html string"))
