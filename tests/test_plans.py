@@ -127,3 +127,17 @@ def test_card_prices_are_searched_once_for_card_and_page(spark):
     values = structure.card_value(nodes, cards, spark.createDataFrame([(1, False)], "capture_id long, text_first boolean"))
     assert plan_text(values).count("Join") <= 3
     assert [(float(r.value), r.strategy) for r in values.collect()] == [(2.0, "card_element")]
+
+
+def test_parts_are_written_apart_and_read_at_once(spark):
+    parts = [spark.sql("select 1L as id, 1.5 as value"), spark.sql("select 22.25 as value, 2L as id"), spark.sql("select 3L as id, null as value")]
+    kept = materialize(*parts)
+    assert plan_text(kept).count("FileScan") == 1
+    assert sorted((r.id, r.value and float(r.value)) for r in kept.collect()) == [(1, 1.5), (2, 22.25), (3, None)]
+
+
+def test_values_found_in_text_are_not_searched_for_again(spark):
+    t = Tables(spark, "", pdf_text=spark.createDataFrame([], SCHEMAS["pdf_text"]))
+    rules = spark.createDataFrame([], SCHEMAS["publishers"]).withColumn("capture_id", F.lit(1).cast("long"))
+    plan = plan_text(collector._text_values(t, rules))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
