@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obralens.operators import structure
-from obralens.plans import bulletins, collector, pages, runs, scraped
+from obralens.plans import bulletins, collector, pages, prices, runs, scraped
 from obralens.plans.pages import page_nodes
 from obralens.session import materialize
 from obralens.sources.html_nodes import has_class
@@ -141,3 +141,22 @@ def test_values_found_in_text_are_not_searched_for_again(spark):
     rules = spark.createDataFrame([], SCHEMAS["publishers"]).withColumn("capture_id", F.lit(1).cast("long"))
     plan = plan_text(collector._text_values(t, rules))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+RUN = dict(run_id=1, mode="month", started_at=dt.datetime(2026, 1, 5), as_of=dt.date(2026, 1, 5))
+AUDIT = "select 1L as run_id, 'XX' as source_id, 1 as source_ord, date'2025-12-01' as period, 'success' as status, 's' as series, 2.5 as value, null as reason, 1L as n_rows"
+
+
+@pytest.fixture
+def one_run(spark, tmp_path, monkeypatch):
+    """A folder of tables with one made-up run, which found one value; all other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        made_up = [tuple(RUN.get(column) for column in schema.names)] if name == "run_requests" else []
+        spark.createDataFrame(made_up, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for module in (collector, prices):
+        monkeypatch.setattr(module, "audited_targets", lambda t: materialize(spark.sql(AUDIT)))
+    return str(tmp_path)
+
+
+def test_latest_values_are_written_before_they_are_reported(spark, one_run):
+    assert plan_text(collector.latest_results(Tables(spark, one_run))).count("Join") <= 4
