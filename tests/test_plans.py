@@ -160,3 +160,9 @@ def one_run(spark, tmp_path, monkeypatch):
 
 def test_latest_values_are_written_before_they_are_reported(spark, one_run):
     assert plan_text(collector.latest_results(Tables(spark, one_run))).count("Join") <= 4
+
+
+def test_statuses_of_both_modes_are_written_before_runs_are_graded(spark, one_run):
+    statuses = collector.run_statuses(Tables(spark, one_run))
+    assert plan_text(statuses).count("FileScan") == 1
+    assert [(r.run_id, r.source_id, r.status) for r in statuses.collect()] == [(1, "XX", "success")]
