@@ -166,3 +166,7 @@ def test_statuses_of_both_modes_are_written_before_runs_are_graded(spark, one_ru
     statuses = collector.run_statuses(Tables(spark, one_run))
     assert plan_text(statuses).count("FileScan") == 1
     assert [(r.run_id, r.source_id, r.status) for r in statuses.collect()] == [(1, "XX", "success")]
+
+
+def test_missing_months_are_written_before_their_tries_are_joined(spark, one_run):
+    assert plan_text(collector.plan_backfill(spark, one_run)).count("Join") <= 2
