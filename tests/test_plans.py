@@ -170,3 +170,9 @@ def test_statuses_of_both_modes_are_written_before_runs_are_graded(spark, one_ru
 
 def test_missing_months_are_written_before_their_tries_are_joined(spark, one_run):
     assert plan_text(collector.plan_backfill(spark, one_run)).count("Join") <= 2
+
+
+def test_runs_are_joined_once_to_find_delays(spark, one_run):
+    delays = collector.publication_delay(spark, one_run)
+    assert plan_text(delays).count("Join") <= 1
+    assert [(r.source_id, r.first_published_run, r.n_delayed_before, r.n_runs) for r in delays.collect()] == [("XX", 1, 0, 1)]
