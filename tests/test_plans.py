@@ -176,3 +176,9 @@ def test_runs_are_joined_once_to_find_delays(spark, one_run):
     delays = collector.publication_delay(spark, one_run)
     assert plan_text(delays).count("Join") <= 1
     assert [(r.source_id, r.first_published_run, r.n_delayed_before, r.n_runs) for r in delays.collect()] == [("XX", 1, 0, 1)]
+
+
+def test_latest_results_are_written_before_they_are_labelled(spark, one_run, monkeypatch):
+    monkeypatch.setattr(collector, "_written_snapshot", lambda spark, results: results)
+    plan = plan_text(collector.write_latest_snapshot(spark, one_run))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
