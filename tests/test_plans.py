@@ -158,16 +158,6 @@ def one_run(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
-def test_latest_values_are_written_before_they_are_reported(spark, one_run):
-    assert plan_text(collector.latest_results(Tables(spark, one_run))).count("Join") <= 4
-
-
-def test_statuses_of_both_modes_are_written_before_runs_are_graded(spark, one_run):
-    statuses = collector.run_statuses(Tables(spark, one_run))
-    assert plan_text(statuses).count("FileScan") == 1
-    assert [(r.run_id, r.source_id, r.status) for r in statuses.collect()] == [(1, "XX", "success")]
-
-
 def test_missing_months_are_written_before_their_tries_are_joined(spark, one_run):
     assert plan_text(collector.plan_backfill(spark, one_run)).count("Join") <= 2
 
@@ -178,6 +168,20 @@ def test_runs_are_joined_once_to_find_delays(spark, one_run):
     assert [(r.source_id, r.first_published_run, r.n_delayed_before, r.n_runs) for r in delays.collect()] == [("XX", 1, 0, 1)]
 
 
+def test_compiled_values_are_written_before_they_are_verified(spark, one_run):
+    assert plan_text(prices.verify_compiled_values(spark, one_run)).count("FileScan") <= 4
+
+
+def test_latest_values_are_written_before_they_are_reported(spark, one_run):
+    assert plan_text(collector.latest_results(Tables(spark, one_run))).count("Join") <= 4
+
+
+def test_statuses_of_both_modes_are_written_before_runs_are_graded(spark, one_run):
+    statuses = collector.run_statuses(Tables(spark, one_run))
+    assert plan_text(statuses).count("FileScan") == 1
+    assert [(r.run_id, r.source_id, r.status) for r in statuses.collect()] == [(1, "XX", "success")]
+
+
 def test_latest_results_are_written_before_they_are_labelled(spark, one_run, monkeypatch):
     monkeypatch.setattr(collector, "_written_snapshot", lambda spark, results: results)
     plan = plan_text(collector.write_latest_snapshot(spark, one_run))
