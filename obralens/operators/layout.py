verify_compiled_values: put boxes and whole pages on lines in one reading of the words

Symptom: verify_compiled_values scanned all bulletin words three times: for the column headers, for the words in the value boxes, and for the whole first page.
Evidence: over 0.09 GB it read 30,486,280 rows, of which 27.8 million were these three scans. First pages were also sorted and put on lines apart from their boxes.
Fix: a whole page is now a box too, so one scan and one join by document serve both. The lines found are written once and read by all three rules.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2365 -> 2050 s, shuffle 6.56 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.11 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 571 -> 342 MB; at 6 GB of input CPU 11135 -> 8226 s, shuffle 39.53 -> 18.11 GB, spill 3.39 -> 0.00 GB, read 20.35 -> 18.55 GB, longest task 133 -> 144 s, peak JVM execution memory of a task 944 -> 616 MB; with hot keys, at 1 GB of input CPU 2412 -> 2039 s, shuffle 5.62 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.85 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 571 -> 307 MB.

@@ -47,9 +47,9 @@ def page_one(words: DataFrame) -> DataFrame:
     return words.filter(F.col("page_no") == 1)
 
 
-def _line_flags(words: DataFrame) -> DataFrame:
+def _line_flags(words: DataFrame, *apart: str) -> DataFrame:
     """Words with a new-line flag and a copy flag, in (top, x0, word_ord) order per page."""
-    w = Window.partitionBy("capture_id", "page_no").orderBy("top", "x0", "word_ord")
+    w = Window.partitionBy("capture_id", "page_no", *apart).orderBy("top", "x0", "word_ord")
     prev_top = F.lag("top").over(w)
     prev_ord = F.lag("word_ord").over(w)
     return words.withColumn(
@@ -57,26 +57,27 @@ def _line_flags(words: DataFrame) -> DataFrame:
     ).withColumn("_copy", F.coalesce((prev_ord == F.col("word_ord")) & (prev_top == F.col("top")), F.lit(False)))
 
 
-def words_on_lines(words: DataFrame) -> DataFrame:
+def words_on_lines(words: DataFrame, *apart: str) -> DataFrame:
     """Words with the number of their reading-order line.
 
     Copies of a word sit next to each other in the page order, never start a
-    line, and are dropped.
+    line, and are dropped.  Words of a page that differ in a column of
+    ``apart`` don't share lines.
     """
-    w = Window.partitionBy("capture_id", "page_no").orderBy("top", "x0", "word_ord").rowsBetween(
+    w = Window.partitionBy("capture_id", "page_no", *apart).orderBy("top", "x0", "word_ord").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    lined = _line_flags(words).withColumn("line_no", F.sum("_new").over(w).cast("int"))
+    lined = _line_flags(words, *apart).withColumn("line_no", F.sum("_new").over(w).cast("int"))
     return lined.filter(~F.col("_copy")).drop("_new", "_copy")
 
 
-def words_to_lines(words: DataFrame) -> DataFrame:
-    """Reading-order lines per page: line number, smallest top and the joined text."""
-    grouped = words_on_lines(words).groupBy("capture_id", "page_no", "line_no").agg(
+def words_to_lines(words: DataFrame, *apart: str) -> DataFrame:
+    """Reading-order lines per page, and per value of the columns ``apart``: line number, smallest top and the joined text."""
+    grouped = words_on_lines(words, *apart).groupBy("capture_id", "page_no", *apart, "line_no").agg(
         F.min("top").alias("top"),
         F.array_sort(F.collect_list(F.struct("x0", "word_ord", "text"))).alias("_w"),
     )
     return grouped.select(
-        "capture_id", "page_no", "line_no", "top",
+        "capture_id", "page_no", *apart, "line_no", "top",
         F.array_join(F.transform("_w", lambda e: e["text"]), " ").alias("text"),
     )
 
@@ -162,15 +163,23 @@ def right_band(headers: DataFrame) -> DataFrame:
     )
 
 
+def whole_page(captures: DataFrame) -> DataFrame:
+    """For each capture a box without edges, which holds all words of page 1."""
+    edges = [F.lit(None).cast("double").alias(edge) for edge in ("left", "top", "right", "bottom")]
+    return captures.select("capture_id", *edges).distinct()
+
+
 def crop_words(words: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Page-1 words whose rectangle overlaps their document's box with positive area."""
-    b = boxes.select("capture_id", F.col("left").alias("_bl"), F.col("top").alias("_bt"),
-                     F.col("right").alias("_br"), F.col("bottom").alias("_bb"))
+    """Page-1 words whose rectangle overlaps their document's box with positive area.
+
+    Words keep further columns of ``boxes``, and a box without edges holds them all.
+    """
+    b = boxes.withColumnsRenamed({"left": "_bl", "top": "_bt", "right": "_br", "bottom": "_bb"})
     inside = (
         (F.col("x0") < F.col("_br")) & (F.col("x1") > F.col("_bl"))
         & (F.col("top") < F.col("_bb")) & (F.col("bottom") > F.col("_bt"))
     )
-    return page_one(words).join(b, "capture_id").filter(inside).drop("_bl", "_bt", "_br", "_bb")
+    return page_one(words).join(b, "capture_id").filter(F.col("_bl").isNull() | inside).drop("_bl", "_bt", "_br", "_bb")
 
 
 def gate_lines(lines: DataFrame, rules: DataFrame) -> DataFrame:

@@ -116,10 +116,13 @@ def _layout_values(t: Tables, rules: DataFrame) -> DataFrame:
     headers = materialize(layout.locate_headers(words).join(r.select("capture_id", "value_rules", "band_height"), "capture_id"))
     mid = layout.middle_band(headers.filter(uses("middle_band")))
     right = layout.right_band(headers.filter(uses("right_band")))
-    cropped = materialize(layout.words_to_lines(layout.crop_words(words, mid.unionByName(right))))
+    # The fallback reads whole pages.  They are boxes too, so that words are read and dealt out once for both.
+    pages = layout.whole_page(r.filter(uses("page_fallback_value")))
+    boxes = mid.unionByName(right).withColumn("whole", F.lit(False)).unionByName(pages.withColumn("whole", F.lit(True)))
+    text_lines = materialize(layout.words_to_lines(layout.crop_words(words, boxes), "whole"))
+    cropped = text_lines.filter("not whole")
     labelled = layout.labelled_value(cropped, r.filter(uses("labelled_value")).drop("value_rules", "band_height"))
-    p1 = layout.page_one(words).join(r.filter(uses("page_fallback_value")).select("capture_id"), "capture_id", "left_semi")
-    fallback = layout.page_fallback_value(layout.words_to_lines(p1))
+    fallback = layout.page_fallback_value(text_lines.filter("whole"))
     multi_ids = headers.groupBy("capture_id").agg(F.bool_or(uses("right_band")).alias("right"), F.bool_or(uses("multiline_value")).alias("multi"))
     multi = layout.multiline_value(cropped.join(multi_ids.filter("right and multi"), "capture_id", "left_semi"))
     return _by_strategy(labelled_value=labelled, page_fallback_value=fallback, multiline_value=multi)

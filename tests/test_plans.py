@@ -101,6 +101,22 @@ def test_value_boxes_are_not_searched_again_by_each_rule(spark):
     assert plan_text(collector._layout_values(t, rules)).count("Join") <= 6
 
 
+def test_boxes_and_whole_pages_share_one_reading_of_the_words(spark, tmp_path, monkeypatch):
+    # A made-up bulletin.  Its word without a place lies in no box, but the whole page has it; copies of captures change nothing.
+    words = [("NORMAL", 250.0, 300.0, 120.0), ("R-8", 250.0, 270.0, 140.0), ("2.200,50", 280.0, 330.0, 140.0), ("R-8 1.900,40", None, None, 130.0)]
+    made_up = [(1, 1, i, text, x0, x1, top, top + 10, 595.0, 842.0) for i, (text, x0, x1, top) in enumerate(words)]
+    spark.createDataFrame(made_up, SCHEMAS["pdf_words"]).write.parquet(f"{tmp_path}/pdf_words.parquet")
+    amount = r"\d{1,3}(?:\.\d{3})*,\d{2}"
+    rule = dict(value_rules=["middle_band", "labelled_value", "page_fallback_value"], band_height=400.0, gate_pattern="R-8",
+                after_pattern=f"R-8.*?({amount})", amount_pattern=amount, line_mode="after")
+    rules = spark.createDataFrame([tuple(rule.get(c) for c in SCHEMAS["publishers"].names)] * 2, SCHEMAS["publishers"])
+    plans = []
+    monkeypatch.setattr(collector, "materialize", lambda *parts: plans.extend(map(plan_text, parts)) or materialize(*parts))
+    found = collector._layout_values(Tables(spark, str(tmp_path)), rules.withColumn("capture_id", F.lit(1).cast("long")))
+    assert sum(plan.count("EqualTo(page_no,1)") for plan in plans) == 2
+    assert sorted((r.strategy, float(r.value)) for r in found.collect()) == [("labelled_value", 2200.5), ("page_fallback_value", 1900.4)]
+
+
 def test_pages_are_dealt_out_by_what_its_elements_hold(spark):
     # Made-up pages that compress to nearly nothing, but whose elements each hold the whole text again.
     long_page = "<body>" + "<div>" * 30 + "price " * 20_000 + "</div>" * 30 + "</body>"
